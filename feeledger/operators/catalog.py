@@ -207,15 +207,19 @@ def refresh_catalog(listing_pages: DataFrame, site_root: str = DEFAULT_SITE_ROOT
     return latest_catalog_rows(rows)
 
 
-def latest_catalog_rows(rows: DataFrame) -> DataFrame:
+def latest_catalog_rows(rows: DataFrame, keep_page: bool = False) -> DataFrame:
     """Keep one row per (source_file, file_code) by fetch recency, then position."""
     order = F.struct(
         F.col("fetched_at"), F.col("page_id"), (-F.col("listing_pos")).alias("neg_pos")
     )
+    fields = CATALOG_COLUMNS[2:] + ["page_id"]
     best = rows.groupBy("source_file", "file_code").agg(
-        F.max_by(F.struct(*[c for c in CATALOG_COLUMNS if c not in ("source_file", "file_code")]), order).alias("r")
+        F.max_by(F.struct(*fields), order).alias("r")
     )
-    return best.select("source_file", "file_code", *[f"r.{c}" for c in CATALOG_COLUMNS[2:]])
+    out = ["source_file", "file_code", *[f"r.{c}" for c in fields]]
+    if not keep_page:
+        out = out[:-1]
+    return best.select(*out)
 
 
 def failed_sources(listing_pages: DataFrame, catalog: DataFrame) -> list[str]:

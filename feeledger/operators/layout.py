@@ -34,18 +34,22 @@ HEADER_SEARCH_ROWS = 20
 DELIMITERS = [(",", ","), ("\t", "\\t"), ("|", "\\|")]
 
 
-def dense_rank_within(df: DataFrame, group: list[str], order: str, out: str) -> DataFrame:
-    """Add ``out``: the 0-based rank of ``order`` within ``group``.
-
-    ``order`` must be unique within the group (deduplicate first).  Rows are
-    bucketed by ``order div RANK_BUCKET``; each bucket is numbered on its own
-    and shifted by the number of rows in earlier buckets of the same group.
+def dense_rank_within(df: DataFrame, group: list[str], order: str | list[str], out: str) -> DataFrame:
+    """Add ``out``: the 0-based position of each row within ``group``.
+
+    Rows are ordered by ``order`` (one column or several; the first must be
+    numeric).  Rows are bucketed by ``first order column div RANK_BUCKET``;
+    each bucket is numbered on its own and shifted by the number of rows in
+    earlier buckets of the same group, so no group is numbered by one task.
+    A bucket holds at most ``RANK_BUCKET`` rows when the first order column
+    is unique within the group.
     """
+    order_cols = [order] if isinstance(order, str) else list(order)
     b = "_rank_bucket"
-    with_b = df.withColumn(b, F.floor(F.col(order) / F.lit(RANK_BUCKET)).cast("long"))
+    with_b = df.withColumn(b, F.floor(F.col(order_cols[0]) / F.lit(RANK_BUCKET)).cast("long"))
     local = with_b.withColumn(
         "_rank_local",
-        F.row_number().over(Window.partitionBy(*group, b).orderBy(order)) - 1,
+        F.row_number().over(Window.partitionBy(*group, b).orderBy(*order_cols)) - 1,
     )
     counts = with_b.groupBy(*group, b).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -17,7 +17,7 @@ pass through untouched.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -158,6 +158,40 @@ def apply_in_order(records: DataFrame, store: DataFrame) -> tuple[DataFrame, Dat
     return untouched.unionByName(final.select(*PRICING_COLUMNS)), results
 
 
+def unit_counts(results: DataFrame) -> DataFrame:
+    """Per applied unit: keys inserted, keys updated, rows unchanged, rows in total."""
+    return results.groupBy("seq").agg(
+        F.count_if(F.col("change") == "NEW").cast("bigint").alias("new"),
+        F.count_if(F.col("change") == "UPDATED").cast("bigint").alias("updated"),
+        F.sum("unchanged").cast("bigint").alias("unchanged"),
+        F.sum("n").cast("bigint").alias("total"),
+    )
+
+
+def change_rows(results: DataFrame, units: DataFrame, run_ts: str) -> DataFrame:
+    """Change-log rows of applied units (``units``: seq, file_code, source_file)."""
+    return results.where(F.col("change").isNotNull()).join(units, "seq").select(
+        "file_code",
+        "source_file",
+        "procedure_code",
+        "pcd_modifier",
+        "mdcr_carrier_id",
+        "mdcr_fee_schd_id",
+        "procedure_fee_year",
+        F.col("change").alias("change_type"),
+        "old_price",
+        F.col("winner.fee_schd_price").alias("new_price"),
+        F.lit(run_ts).cast("timestamp").alias("changed_at"),
+    )
+
+
+def empty_pricing(spark: SparkSession) -> DataFrame:
+    """An empty pricing table, the start of a load from scratch."""
+    from feeledger.schema import PRICING_SCHEMA
+
+    return spark.createDataFrame([], PRICING_SCHEMA)
+
+
 # --------------------------------------------------------------------------
 # Units of one landed folder
 # --------------------------------------------------------------------------
@@ -250,7 +284,7 @@ class Backlog:
     pending_only: bool = True
     until: str | None = None
     order_by_landing: bool = False
-    extra: dict = field(default_factory=dict)
+    ledger_duplicates: bool = True
 
     @property
     def landed(self) -> Landed:
@@ -280,6 +314,8 @@ class Backlog:
             .distinct()
             .withColumn("_in_ledger", F.lit(True))
         )
+        if not self.ledger_duplicates:
+            seen = seen.where(F.lit(False))
         u = u.join(seen, "content_hash", "left")
         dup = F.col("_in_ledger").isNotNull() | (first_seq != F.col("seq"))
         return materialize(u.withColumn("duplicate", dup).drop("_in_ledger"))
@@ -307,28 +343,11 @@ class Backlog:
 
     @cached_property
     def unit_counts(self) -> DataFrame:
-        return self.results.groupBy("seq").agg(
-            F.count_if(F.col("change") == "NEW").cast("bigint").alias("new"),
-            F.count_if(F.col("change") == "UPDATED").cast("bigint").alias("updated"),
-            F.sum("unchanged").cast("bigint").alias("unchanged"),
-            F.sum("n").cast("bigint").alias("total"),
-        )
+        return unit_counts(self.results)
 
     def change_log(self) -> DataFrame:
         units = self.candidate_units.select("seq", "file_code", "source_file")
-        return self.results.where(F.col("change").isNotNull()).join(units, "seq").select(
-            "file_code",
-            "source_file",
-            "procedure_code",
-            "pcd_modifier",
-            "mdcr_carrier_id",
-            "mdcr_fee_schd_id",
-            "procedure_fee_year",
-            F.col("change").alias("change_type"),
-            "old_price",
-            F.col("winner.fee_schd_price").alias("new_price"),
-            F.lit(self.run_ts).cast("timestamp").alias("changed_at"),
-        )
+        return change_rows(self.results, units, self.run_ts)
 
     @cached_property
     def outcomes(self) -> DataFrame:

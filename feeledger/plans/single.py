@@ -1,0 +1,79 @@
+"""The sync job for one named release.
+
+It runs even when the ledger already lists the release, to pick up silent
+corrections.  The release's unit is its most recently landed file; the
+outcome is 'error' (the unit fails as a whole), 'unavailable' (nothing landed
+and the fetches say so), 'duplicate' (its content equals a processed ledger
+row's) or 'processed' with merge counts against the stored table.  A
+duplicate leaves the ledger row as it is.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feeledger.operators import catalog as cat
+from feeledger.operators import merge as mg
+from feeledger.plans.backlog import Releases
+
+
+def unit_of(releases: Releases, file_code: str) -> DataFrame:
+    """The most recently landed unit of a release code (upper-cased)."""
+    code = file_code.upper()
+    parsed = releases.units.select("path", "file_code", "source_file", "landed_at", F.lit(None).cast("string").alias("error"))
+    failed = releases.errors.select(
+        F.coalesce("path", "unit_id").alias("path"),
+        "file_code",
+        "source_file",
+        F.lit(None).cast("timestamp").alias("landed_at"),
+        "error",
+    )
+    failed = failed.join(
+        releases.units.select("path", F.col("landed_at").alias("_t")), "path", "left"
+    ).withColumn("landed_at", F.coalesce("landed_at", "_t")).drop("_t")
+    candidates = parsed.join(failed.select("path"), "path", "left_anti").unionByName(failed)
+    mine = candidates.where(F.col("file_code") == F.lit(code))
+    return mine.groupBy("file_code").agg(
+        F.max_by(F.struct("path", "source_file", "error"), F.struct("landed_at", "path")).alias("u")
+    ).select("file_code", "u.path", "u.source_file", "u.error")
+
+
+def sync_one(releases: Releases, file_code: str, run_ts: str) -> DataFrame:
+    """One outcome row for the named release."""
+    landed = releases.landed
+    code = file_code.upper()
+    unit = unit_of(releases, code)
+    records = releases.records.join(unit.where(F.col("error").isNull()).select("path"), "path")
+    merged = mg.merge_each(records, landed.pricing_store)
+    counts = mg.merge_counts(merged, releases.units).drop("file_code")
+    hashes = releases.hashes.select("path", "content_hash")
+    processed_hashes = (
+        landed.ledger.where(F.col("status") == "processed").select("content_hash").distinct().withColumn("_seen", F.lit(True))
+    )
+    fetch = cat.fetch_outcomes(landed.detail_pages, landed.downloads).where(F.col("file_code") == F.lit(code))
+    base = landed.spark.range(1).select(F.lit(code).alias("file_code"))
+    j = (
+        base.join(unit, "file_code", "left")
+        .join(fetch.select("file_code", F.col("source_file").alias("_fetch_source"), "outcome"), "file_code", "left")
+        .join(hashes, "path", "left")
+        .join(processed_hashes, "content_hash", "left")
+        .join(counts, "path", "left")
+    )
+    status = (
+        F.when(F.col("error").isNotNull(), "error")
+        .when(F.col("path").isNull() & (F.col("outcome") == "unavailable"), "unavailable")
+        .when(F.col("path").isNull(), "error")
+        .when(F.col("_seen").isNotNull(), "duplicate")
+        .otherwise("processed")
+    )
+    processed = status == "processed"
+    return j.select(
+        "file_code",
+        F.coalesce("source_file", "_fetch_source").alias("source_file"),
+        status.alias("status"),
+        *[F.when(processed, F.coalesce(F.col(c), F.lit(0).cast("bigint"))).alias(c) for c in ("new", "updated", "unchanged", "total")],
+        F.when(F.col("error").isNotNull(), F.col("error"))
+        .when(F.col("path").isNull() & ~F.coalesce(F.col("outcome") == "unavailable", F.lit(False)), F.lit("not_landed"))
+        .alias("error"),
+    )

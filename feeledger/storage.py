@@ -8,18 +8,26 @@ written under the same shared folder, in a new sub-folder per run.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (required)."""
+    """The shared checkpoint folder named by the session.
+
+    On a cluster the setting is required.  A single-machine ``local`` session
+    without one gets a fresh temporary folder, which is shared by definition.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="feeledger-ckpt-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
