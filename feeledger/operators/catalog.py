@@ -348,3 +348,4 @@ def fetch_outcomes(detail_pages: DataFrame, downloads: DataFrame, site_root: str
         .otherwise("error")
         .alias("outcome"),
     )
+

@@ -98,7 +98,7 @@ def fold_summaries(items: Column, summary_field: str) -> Column:
     )
 
 
-def summarize(rows: DataFrame, group: list[str], order: str = "row_ord") -> DataFrame:
+def summarize(rows: DataFrame, group: list[str], order: str = "row_ord", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Reduce rows to one summary per ``group`` (ordered by ``order``).
 
     Two stages: bounded chunks of consecutive rows are summarised where they
@@ -107,7 +107,7 @@ def summarize(rows: DataFrame, group: list[str], order: str = "row_ord") -> Data
     """
     chunked = rows.select(
         *group,
-        F.floor(F.col(order) / F.lit(CHUNK_ROWS)).cast("long").alias("_chunk"),
+        F.floor(F.col(order) / F.lit(chunk_rows)).cast("long").alias("_chunk"),
         F.struct(F.col(order).alias("o"), payload().alias("p")).alias("_r"),
     )
     chunk_sums = chunked.groupBy(*group, "_chunk").agg(
@@ -150,13 +150,13 @@ def stored_state(store: DataFrame) -> DataFrame:
     return store.select(*KEY, payload().alias("state"))
 
 
-def merge_each(records: DataFrame, store: DataFrame, unit: str = "path") -> DataFrame:
+def merge_each(records: DataFrame, store: DataFrame, unit: str = "path", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Merge every unit independently against the stored table.
 
     Returns one row per (unit, KEY): ``unit, KEY, change, winner, unchanged,
     n, old_price`` where ``old_price`` is the stored main price.
     """
-    sums = summarize(records, [unit, *KEY])
+    sums = summarize(records, [unit, *KEY], chunk_rows=chunk_rows)
     j = sums.join(stored_state(store), KEY, "left")
     present = F.col("state").isNotNull()
     out = apply_summary(present, F.col("state"), F.col("summary"))

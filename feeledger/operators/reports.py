@@ -346,3 +346,65 @@ def layout_profile(parse) -> DataFrame:
         F.coalesce(F.col("valid_rows"), F.lit(0).cast("bigint")).alias("valid_rows"),
     )
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL for the store and ledger reports, over tables registered
+# under their landed names; tests compare the jobs above with these.
+# --------------------------------------------------------------------------
+
+TOTAL_ROWS_SQL = "SELECT count(*) AS total_rows FROM pricing_store"
+
+ROWS_BY_YEAR_SQL = """
+SELECT CAST(procedure_fee_year AS INTEGER) AS calendar_year, count(*) AS n
+FROM pricing_store GROUP BY 1 ORDER BY 1
+"""
+
+TOTALS_BY_SOURCE_SQL = """
+SELECT source_file, count(*) AS file_count, coalesce(sum(record_count), 0) AS total_records
+FROM ledger WHERE status = 'processed' GROUP BY source_file
+"""
+
+LEDGER_HISTORY_SQL = """
+SELECT file_code, source_file, record_count, processed_at, status
+FROM ledger ORDER BY processed_at, file_code
+"""
+
+YEAR_SNAPSHOT_SQL = """
+SELECT procedure_code, mdcr_carrier_id, mdcr_fee_schd_id, pcd_modifier, procedure_fee_year,
+       fee_schd_price, pos_fee_schd_price, fee_schd_type_code
+FROM pricing_store WHERE procedure_fee_year = 2025
+"""
+
+LOCALITY_PRICE_SPREAD_SQL = """
+SELECT procedure_code, pcd_modifier, procedure_fee_year,
+       count(*) AS n_rows, count(fee_schd_price) AS n_priced,
+       min(fee_schd_price) AS min_price, max(fee_schd_price) AS max_price,
+       avg(CAST(fee_schd_price AS DOUBLE)) AS avg_price
+FROM pricing_store WHERE mdcr_carrier_id <> 'NA'
+GROUP BY procedure_code, pcd_modifier, procedure_fee_year
+"""
+
+PRICE_TREND_SQL = """
+SELECT c.procedure_code, c.mdcr_carrier_id, c.mdcr_fee_schd_id, c.pcd_modifier, c.procedure_fee_year,
+       c.fee_schd_price, p.fee_schd_price AS prev_price,
+       c.fee_schd_price - p.fee_schd_price AS change,
+       CASE WHEN p.fee_schd_price <> 0
+            THEN CAST(c.fee_schd_price - p.fee_schd_price AS DOUBLE) / CAST(p.fee_schd_price AS DOUBLE)
+       END AS pct
+FROM pricing_store c
+LEFT JOIN pricing_store p
+  ON p.procedure_code = c.procedure_code AND p.mdcr_carrier_id = c.mdcr_carrier_id
+ AND p.mdcr_fee_schd_id = c.mdcr_fee_schd_id AND p.pcd_modifier = c.pcd_modifier
+ AND p.procedure_fee_year = c.procedure_fee_year - 1
+"""
+
+PRICE_LOOKUP_SQL = """
+WITH busiest AS (
+  SELECT procedure_code FROM pricing_store GROUP BY procedure_code
+  ORDER BY count(*) DESC, procedure_code LIMIT 1
+)
+SELECT s.*, CASE WHEN mdcr_carrier_id = 'NA' AND mdcr_fee_schd_id = 'NA' THEN 'national' ELSE 'local' END AS kind
+FROM pricing_store s JOIN busiest USING (procedure_code)
+WHERE (mdcr_carrier_id = 'NA' AND mdcr_fee_schd_id = 'NA') OR mdcr_carrier_id <> 'NA'
+"""

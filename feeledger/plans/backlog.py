@@ -93,7 +93,9 @@ def _finish(acc: Column) -> Column:
     )
 
 
-def apply_in_order(records: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_in_order(
+    records: DataFrame, store: DataFrame, chunk_rows: int = CHUNK_ROWS
+) -> tuple[DataFrame, DataFrame]:
     """Apply units to the store in ``seq`` order, per KEY.
 
     ``records``: ``seq, KEY, row_ord, PAYLOAD`` of the units to apply.
@@ -108,7 +110,7 @@ def apply_in_order(records: DataFrame, store: DataFrame) -> tuple[DataFrame, Dat
         records.select(
             "seq",
             *KEY,
-            F.floor(F.col("row_ord") / F.lit(CHUNK_ROWS)).cast("long").alias("chunk"),
+            F.floor(F.col("row_ord") / F.lit(chunk_rows)).cast("long").alias("chunk"),
             F.struct(F.col("row_ord").alias("o"), payload().alias("p")).alias("r"),
         )
         .groupBy("seq", *KEY, "chunk")
