@@ -94,13 +94,15 @@ def _finish(acc: Column) -> Column:
 
 
 def apply_in_order(
-    records: DataFrame, store: DataFrame, chunk_rows: int = CHUNK_ROWS
+    records: DataFrame, store: DataFrame, chunk_rows: int = CHUNK_ROWS, keep_fold: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Apply units to the store in ``seq`` order, per KEY.
 
     ``records``: ``seq, KEY, row_ord, PAYLOAD`` of the units to apply.
     Returns ``(final, results)``: the pricing table after the last unit, and
     one row per (seq, KEY) with ``change, old_price, winner, unchanged, n``.
+    With ``keep_fold`` the per-key fold is checkpointed once, so that both
+    outputs read it instead of each repeating the two shuffles.
     """
     years = records.select("procedure_fee_year").distinct()
     touched = store.join(years, "procedure_fee_year", "left_semi")
@@ -147,6 +149,8 @@ def apply_in_order(
         F.lit(None).cast(SUMMARY_TYPE).alias("cur"),
     )
     folded = grouped.select(*KEY, F.aggregate("items", init, _step, _finish).alias("f"))
+    if keep_fold:
+        folded = materialize(folded)
     final = folded.where(F.col("f.e")).select(*KEY, *[F.col(f"f.st.{c}").alias(c) for c in PAYLOAD])
     results = folded.select(*KEY, F.explode("f.out").alias("r")).select(
         F.col("r.seq").alias("seq"),
@@ -332,8 +336,7 @@ class Backlog:
             "seq", *KEY, "row_ord", *PAYLOAD
         )
         store = self.landed.pricing_store.select(*PRICING_COLUMNS)
-        final, results = apply_in_order(rows, store)
-        return final, materialize(results)
+        return apply_in_order(rows, store, keep_fold=True)
 
     @property
     def final(self) -> DataFrame:
