@@ -34,7 +34,9 @@ HEADER_SEARCH_ROWS = 20
 DELIMITERS = [(",", ","), ("\t", "\\t"), ("|", "\\|")]
 
 
-def dense_rank_within(df: DataFrame, group: list[str], order: str | list[str], out: str) -> DataFrame:
+def dense_rank_within(
+    df: DataFrame, group: list[str], order: str | list[str], out: str, distinct: bool = False
+) -> DataFrame:
     """Add ``out``: the 0-based position of each row within ``group``.
 
     Rows are ordered by ``order`` (one column or several; the first must be
@@ -42,16 +44,25 @@ def dense_rank_within(df: DataFrame, group: list[str], order: str | list[str], o
     each bucket is numbered on its own and shifted by the number of rows in
     earlier buckets of the same group, so no group is numbered by one task.
     A bucket holds at most ``RANK_BUCKET`` rows when the first order column
-    is unique within the group.
+    is unique within the group.  With ``distinct``, rows equal in the group
+    and order columns count once.
+
+    The rows are shuffled once, on (group, bucket): de-duplication, the
+    in-bucket numbering and the bucket sizes all use that partitioning, and
+    the small table of bucket offsets is brought to it for the final join.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
     b = "_rank_bucket"
-    with_b = df.withColumn(b, F.floor(F.col(order_cols[0]) / F.lit(RANK_BUCKET)).cast("long"))
+    with_b = df.withColumn(b, F.floor(F.col(order_cols[0]) / F.lit(RANK_BUCKET)).cast("long")).repartition(
+        *group, b
+    )
+    if distinct:
+        with_b = with_b.dropDuplicates([*group, b, *order_cols])
     local = with_b.withColumn(
         "_rank_local",
         F.row_number().over(Window.partitionBy(*group, b).orderBy(*order_cols)) - 1,
     )
-    counts = with_b.groupBy(*group, b).agg(F.count(F.lit(1)).alias("_n"))
+    counts = local.groupBy(*group, b).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         *group,
         b,
@@ -64,7 +75,7 @@ def dense_rank_within(df: DataFrame, group: list[str], order: str | list[str], o
         ).alias("_rank_offset"),
     )
     return (
-        local.join(offsets, [*group, b])
+        local.join(offsets, [*group, b], "left")
         .withColumn(out, (F.coalesce(F.col("_rank_offset"), F.lit(0)) + F.col("_rank_local")).cast("long"))
         .drop(b, "_rank_local", "_rank_offset")
     )
@@ -76,10 +87,8 @@ def number_lines(release_lines: DataFrame) -> DataFrame:
     Exact repeated rows (same path and line number) count once; ``row_ord`` is
     the gap-free 0-based position of the line within its path.
     """
-    deduped = release_lines.select(
-        "file_code", "source_file", "path", "landed_at", "line_no", "line"
-    ).dropDuplicates(["path", "line_no"])
-    return dense_rank_within(deduped, ["path"], "line_no", "row_ord").select(
+    lines = release_lines.select("file_code", "source_file", "path", "landed_at", "line_no", "line")
+    return dense_rank_within(lines, ["path"], "line_no", "row_ord", distinct=True).select(
         "file_code", "source_file", "path", "landed_at", "row_ord", "line"
     )
 
