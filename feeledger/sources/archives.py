@@ -12,9 +12,9 @@ in ``feeledger.operators.archives`` as Spark expressions.
 from __future__ import annotations
 
 import io
-import re
 import zipfile
-from typing import Iterator
+import zlib
+from typing import IO, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,7 +25,6 @@ ENTRY_SCHEMA = (
 )
 LINE_SCHEMA = "archive_id long, container string, raw_name string, row_ord long, line string"
 
-_LINE_END = re.compile(r"\r\n|\n|\r")
 _BOM = "﻿"
 
 
@@ -75,21 +74,64 @@ def _list_nested(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=cols)
 
 
-def decode_lines(data: bytes) -> list[str]:
-    """UTF-8 text (invalid bytes replaced, BOM dropped) split at CRLF, LF or CR."""
-    text = data.decode("utf-8", errors="replace")
-    if text.startswith(_BOM):
-        text = text[1:]
-    if not text:
-        return []
-    lines = _LINE_END.split(text)
-    if lines and lines[-1] == "":
-        lines.pop()
-    return lines
+# Lines per pandas batch handed back to Spark when decoding a member.
+LINE_BATCH = 1 << 16
+
+_MEMBER_ERRORS = (
+    zipfile.BadZipFile, OSError, ValueError, EOFError, KeyError, NotImplementedError, RuntimeError, zlib.error
+)
+
+
+def _member_ok(z: zipfile.ZipFile, name: str) -> bool:
+    """True when the member decompresses to the end with a good checksum.
+
+    The member is read through in blocks and nothing is kept, so a member that
+    fails part-way yields no lines at all rather than a truncated file.
+    """
+    try:
+        with z.open(name) as f:
+            while f.read(1 << 20):
+                pass
+        return True
+    except _MEMBER_ERRORS:
+        return False
+
+
+def iter_lines(stream: IO[bytes]) -> Iterator[str]:
+    """UTF-8 text (invalid bytes replaced, BOM dropped) split at CRLF, LF or CR.
+
+    Decodes incrementally, so memory does not grow with the member's size.
+    """
+    text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline=None)
+    first = True
+    for line in text:
+        ended = line.endswith("\n")
+        if ended:
+            line = line[:-1]
+        if first:
+            first = False
+            if line.startswith(_BOM):
+                line = line[1:]
+                if not line and not ended:
+                    return
+        yield line
+
+
+def _line_frame(aid, container, raw, start: int, lines: list[str]) -> pd.DataFrame:
+    n = len(lines)
+    return pd.DataFrame(
+        {
+            "archive_id": [aid] * n,
+            "container": [container] * n,
+            "raw_name": [raw] * n,
+            "row_ord": range(start, start + n),
+            "line": lines,
+        },
+        columns=["archive_id", "container", "raw_name", "row_ord", "line"],
+    )
 
 
 def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["archive_id", "container", "raw_name", "row_ord", "line"]
     for pdf in batches:
         for aid, content, container, container_raw, raw in zip(
             pdf["archive_id"], pdf["content"], pdf["container"], pdf["container_raw"], pdf["raw_name"]
@@ -97,23 +139,17 @@ def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             z = _open(content)
             if z is not None and container_raw:
                 z = _nested(z, container_raw)
-            if z is None:
-                continue
-            try:
-                data = z.read(raw)
-            except (zipfile.BadZipFile, OSError, ValueError, EOFError, KeyError, NotImplementedError, RuntimeError):
+            if z is None or not _member_ok(z, raw):
                 continue
-            lines = decode_lines(data)
-            yield pd.DataFrame(
-                {
-                    "archive_id": [aid] * len(lines),
-                    "container": [container] * len(lines),
-                    "raw_name": [raw] * len(lines),
-                    "row_ord": range(len(lines)),
-                    "line": lines,
-                },
-                columns=cols,
-            )
+            start, buf = 0, []
+            with z.open(raw) as f:
+                for line in iter_lines(f):
+                    buf.append(line)
+                    if len(buf) == LINE_BATCH:
+                        yield _line_frame(aid, container, raw, start, buf)
+                        start, buf = start + len(buf), []
+            if buf:
+                yield _line_frame(aid, container, raw, start, buf)
 
 
 def read_landed_archives(spark, folder: str) -> DataFrame:

@@ -64,3 +64,17 @@ def test_lines_of_chosen_member(spark, data_dir):
     lines = [r["line"] for r in s.lines.orderBy("row_ord").collect()]
     assert lines == ["HCPCS,PRICE", "80053,1", "café", "�"]
     assert s.lines.first()["path"] == "0:/d.csv"
+
+
+def test_member_text_splits_like_universal_newlines():
+    from feeledger.sources.archives import iter_lines
+
+    def lines(data: bytes) -> list[str]:
+        return list(iter_lines(io.BufferedReader(io.BytesIO(data), buffer_size=1)))
+
+    assert lines(b"") == []
+    assert lines("﻿".encode()) == []
+    assert lines("﻿\n".encode()) == [""]
+    assert lines("﻿a,b\r\nc\rd\n\ne".encode()) == ["a,b", "c", "d", "", "e"]
+    assert lines(b"caf\xc3\xa9\r\n\xff\n") == ["café", "�"]
+    assert lines(b"x\x0by\x85z\n") == ["x\x0by�z"]
