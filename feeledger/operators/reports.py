@@ -238,14 +238,12 @@ def release_diff(records: DataFrame, units: DataFrame) -> DataFrame:
 
 def key_collisions(records: DataFrame, store: DataFrame) -> DataFrame:
     """Physician records with 'NA'/'NA' keys that equal a lab or stored key."""
-    mpfs = records.where(
-        (F.col("source_file") == "MPFS")
-        & (F.col("mdcr_carrier_id") == NATIONAL)
-        & (F.col("mdcr_fee_schd_id") == NATIONAL)
-    )
-    in_store = store.select(*KEY).distinct().withColumn("_s", F.lit(True))
+    national = (F.col("mdcr_carrier_id") == NATIONAL) & (F.col("mdcr_fee_schd_id") == NATIONAL)
+    mpfs = records.where((F.col("source_file") == "MPFS") & national)
+    # Only 'NA'/'NA' keys can collide; the filter reaches the stored table's scan.
+    in_store = store.where(national).select(*KEY).distinct().withColumn("_s", F.lit(True))
     in_release = (
-        records.where(F.col("source_file") == "CLFS").select(*KEY).distinct().withColumn("_r", F.lit(True))
+        records.where((F.col("source_file") == "CLFS") & national).select(*KEY).distinct().withColumn("_r", F.lit(True))
     )
     j = mpfs.join(in_store, KEY, "left").join(in_release, KEY, "left")
     found = (
