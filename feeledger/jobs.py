@@ -459,6 +459,11 @@ def price_trend(spark: SparkSession, folder: str) -> DataFrame:
     return rp.price_trend(Landed(spark, folder).pricing_store)
 
 
+def carrier_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Carriers and localities covered per stored year, and which were dropped."""
+    return rp.carrier_coverage(Landed(spark, folder).pricing_store)
+
+
 def approx_codes_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct procedure codes per source and year."""
     return rp.approx_codes_by_year(Landed(spark, folder).pricing_store)

@@ -86,6 +86,52 @@ def price_trend(store: DataFrame) -> DataFrame:
     return j.select(*KEY, "fee_schd_price", "prev_price", change.alias("change"), pct.alias("pct"))
 
 
+def carrier_coverage(store: DataFrame) -> DataFrame:
+    """Per year, which physician carriers and localities the stored prices cover.
+
+    One row per (year, carrier, locality) present in a stored year or in the
+    year before it: rows and distinct codes now, rows a year earlier, and
+    ``status`` 'new', 'kept' or 'dropped'.  Only years that hold physician
+    rows are reported, so no row is invented after the last stored year.
+    The table is read once: each aggregated pair counts for its own year and,
+    shifted, for the next one, so the later shuffles see one row per pair and
+    year whatever the size of the table.
+    """
+    pair = ["mdcr_carrier_id", "mdcr_fee_schd_id"]
+    pairs = (
+        store.where(F.col("mdcr_carrier_id") != NATIONAL)
+        .groupBy("procedure_fee_year", *pair)
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+            F.countDistinct("procedure_code").cast("bigint").alias("n_codes"),
+        )
+    )
+    none = F.lit(None).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("procedure_fee_year").alias("y"), F.col("n_rows").alias("n"), F.col("n_codes").alias("c"), none.alias("p")),
+        F.struct((F.col("procedure_fee_year") + 1).alias("y"), none.alias("n"), none.alias("c"), F.col("n_rows").alias("p")),
+    )
+    both = (
+        pairs.select(*pair, F.explode(sides).alias("s"))
+        .groupBy(F.col("s.y").alias("procedure_fee_year"), *pair)
+        .agg(F.max("s.n").alias("n_rows"), F.max("s.c").alias("n_codes"), F.max("s.p").alias("prev_rows"))
+    )
+    # A year is reported when any pair has rows in it; one partition per year
+    # holds at most that year's carrier and locality pairs.
+    stored_year = F.max(F.col("n_rows").isNotNull()).over(Window.partitionBy("procedure_fee_year"))
+    status = (
+        F.when(F.col("prev_rows").isNull(), "new").when(F.col("n_rows").isNull(), "dropped").otherwise("kept")
+    )
+    return both.withColumn("_stored", stored_year).where("_stored").select(
+        F.col("procedure_fee_year").cast("int").alias("procedure_fee_year"),
+        *pair,
+        F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows"),
+        F.coalesce("n_codes", F.lit(0).cast("bigint")).alias("n_codes"),
+        F.coalesce("prev_rows", F.lit(0).cast("bigint")).alias("prev_rows"),
+        status.alias("status"),
+    )
+
+
 def source_of_row() -> F.Column:
     national = (F.col("mdcr_carrier_id") == NATIONAL) & (F.col("mdcr_fee_schd_id") == NATIONAL)
     return F.when(national, "CLFS").otherwise("MPFS")
@@ -406,3 +452,26 @@ SELECT s.*, CASE WHEN mdcr_carrier_id = 'NA' AND mdcr_fee_schd_id = 'NA' THEN 'n
 FROM pricing_store s JOIN busiest USING (procedure_code)
 WHERE (mdcr_carrier_id = 'NA' AND mdcr_fee_schd_id = 'NA') OR mdcr_carrier_id <> 'NA'
 """
+
+CARRIER_COVERAGE_SQL = """
+WITH pairs AS (
+  SELECT procedure_fee_year, mdcr_carrier_id, mdcr_fee_schd_id,
+         count(*) AS n_rows, count(DISTINCT procedure_code) AS n_codes
+  FROM pricing_store WHERE mdcr_carrier_id <> 'NA'
+  GROUP BY procedure_fee_year, mdcr_carrier_id, mdcr_fee_schd_id
+),
+earlier AS (
+  SELECT procedure_fee_year + 1 AS procedure_fee_year, mdcr_carrier_id, mdcr_fee_schd_id, n_rows AS prev_rows
+  FROM pairs
+  WHERE procedure_fee_year + 1 IN (SELECT procedure_fee_year FROM pairs)
+)
+SELECT CAST(coalesce(c.procedure_fee_year, e.procedure_fee_year) AS INTEGER) AS procedure_fee_year,
+       coalesce(c.mdcr_carrier_id, e.mdcr_carrier_id) AS mdcr_carrier_id,
+       coalesce(c.mdcr_fee_schd_id, e.mdcr_fee_schd_id) AS mdcr_fee_schd_id,
+       coalesce(c.n_rows, 0) AS n_rows, coalesce(c.n_codes, 0) AS n_codes, coalesce(e.prev_rows, 0) AS prev_rows,
+       CASE WHEN e.prev_rows IS NULL THEN 'new' WHEN c.n_rows IS NULL THEN 'dropped' ELSE 'kept' END AS status
+FROM pairs c
+FULL OUTER JOIN earlier e
+  ON c.procedure_fee_year = e.procedure_fee_year AND c.mdcr_carrier_id = e.mdcr_carrier_id
+ AND c.mdcr_fee_schd_id = e.mdcr_fee_schd_id
+"""

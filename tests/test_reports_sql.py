@@ -19,6 +19,7 @@ CASES = {
     "locality_price_spread": (jobs.locality_price_spread, reports.LOCALITY_PRICE_SPREAD_SQL),
     "price_trend": (jobs.price_trend, reports.PRICE_TREND_SQL),
     "price_lookup": (jobs.price_lookup, reports.PRICE_LOOKUP_SQL),
+    "carrier_coverage": (jobs.carrier_coverage, reports.CARRIER_COVERAGE_SQL),
 }
 
 
