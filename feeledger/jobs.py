@@ -459,6 +459,12 @@ def price_trend(spark: SparkSession, folder: str) -> DataFrame:
     return rp.price_trend(Landed(spark, folder).pricing_store)
 
 
+def release_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """When each release was first listed and first landed, and the gap between."""
+    landed = Landed(spark, folder)
+    return cat.release_timeline(landed.listing_pages, landed.release_lines, landed.release_archives)
+
+
 def carrier_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Carriers and localities covered per stored year, and which were dropped."""
     return rp.carrier_coverage(Landed(spark, folder).pricing_store)

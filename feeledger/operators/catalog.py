@@ -207,6 +207,57 @@ def refresh_catalog(listing_pages: DataFrame, site_root: str = DEFAULT_SITE_ROOT
     return latest_catalog_rows(rows)
 
 
+def release_timeline(
+    listing_pages: DataFrame,
+    release_lines: DataFrame,
+    release_archives: DataFrame,
+    site_root: str = DEFAULT_SITE_ROOT,
+) -> DataFrame:
+    """Per (source_file, file_code): when the release was first listed and first landed.
+
+    ``first_listed`` is the earliest fetch of a listing page naming the code,
+    ``first_landed`` the earliest landing of its text lines or archive, and
+    ``gap_hours`` the time between them (negative when the file landed before
+    any fetched page listed it).  ``state`` is 'landed', 'listed_only' or
+    'unlisted'.  Both sides are reduced to one row per release (partial
+    aggregation before the shuffle) before the outer join.
+    """
+    listed = (
+        clfs_catalog(listing_pages, site_root)
+        .withColumn("source_file", F.lit("CLFS"))
+        .unionByName(mpfs_catalog(listing_pages, site_root).withColumn("source_file", F.lit("MPFS")))
+        .select("source_file", "file_code", "page_id")
+        .join(listing_pages.select("page_id", "fetched_at"), "page_id")
+        .groupBy("source_file", "file_code")
+        .agg(
+            F.min("fetched_at").alias("first_listed"),
+            F.countDistinct("page_id").cast("bigint").alias("n_listings"),
+        )
+    )
+    landed = (
+        release_lines.select("source_file", "file_code", "landed_at")
+        .unionByName(release_archives.select("source_file", "file_code", "landed_at"))
+        .groupBy("source_file", "file_code")
+        .agg(F.min("landed_at").alias("first_landed"))
+    )
+    j = listed.join(landed, ["source_file", "file_code"], "full_outer")
+    gap = (F.col("first_landed").cast("double") - F.col("first_listed").cast("double")) / F.lit(3600.0)
+    state = (
+        F.when(F.col("first_landed").isNull(), "listed_only")
+        .when(F.col("first_listed").isNull(), "unlisted")
+        .otherwise("landed")
+    )
+    return j.select(
+        "source_file",
+        "file_code",
+        "first_listed",
+        "first_landed",
+        F.coalesce("n_listings", F.lit(0).cast("bigint")).alias("n_listings"),
+        gap.alias("gap_hours"),
+        state.alias("state"),
+    )
+
+
 def latest_catalog_rows(rows: DataFrame, keep_page: bool = False) -> DataFrame:
     """Keep one row per (source_file, file_code) by fetch recency, then position."""
     order = F.struct(
