@@ -143,21 +143,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").cast("int").alias("n"), F.first("first").alias("first"), F.first("second").alias("second"))
     )
-    tables = nodes.select("node", "n", F.posexplode("first").alias("i", "x"), "second").select("node", "n", "i", "x", F.posexplode("second").alias("j", "y"))
-    keyed = tables.select(F.xxhash64("i", "x", "j", "y").alias("key"), "node", "n")
-
-    # Keys of more than one node; minima and counts are taken before the shuffle.
-    hubs = keyed.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct(F.xxhash64("node").alias("rank"), "node", "n")).alias("any_hub")).where("members > 1")
-    shared = materialize(keyed.join(hubs, "key"))
-    # The node that meets the most others over all its keys is the likeliest origin of a group of copies.
+    tables = nodes.select("node", F.posexplode("first").alias("i", "x"), "second").select("node", "i", "x", F.posexplode("second").alias("j", "y"))
+    keyed = tables.select(F.xxhash64("i", "x", "j", "y").alias("key"), "node")
+    # Keys of more than one node, which are few; counts are taken before the shuffle.
+    repeated = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = materialize(keyed.join(repeated, "key").join(nodes.select("node", "n"), "node"))
+    # One hub is any node, the other the one that meets the most over all its keys: the likeliest origin of a group of copies.
     weights = shared.groupBy("node").agg(F.sum("members").alias("weight"))
-    central = shared.select("key", "node", "n").join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node", "n")).alias("hub"))
-    alike = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    with_any = shared.select("node", "n", F.struct("any_hub.node", "any_hub.n").alias("hub"))
-    with_central = shared.select("key", "node", "n").join(central, "key").select("node", "n", F.struct("hub.node", "hub.n").alias("hub"))
+    hubs = (
+        shared.select("key", "node", "n")
+        .join(weights, "node")
+        .groupBy("key")
+        .agg(F.min(F.struct(F.xxhash64("node").alias("rank"), "node", "n")).alias("any_hub"), F.max(F.struct("weight", "node", "n")).alias("central"))
+    )
+    both = F.explode(F.array(F.struct("any_hub.node", "any_hub.n"), F.struct("central.node", "central.n"))).alias("hub")
+    alike = 100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")
     pairs = (
-        with_any.union(with_central)
-        .where((F.col("node") != F.col("hub.node")) & alike(F.col("n"), F.col("hub.n")))
+        shared.select("key", "node", "n")
+        .join(hubs, "key")
+        .select("node", "n", both)
+        .where((F.col("node") != F.col("hub.node")) & alike)
         .select(F.greatest("node", "hub.node").alias("a"), F.least("node", "hub.node").alias("b"))
         .distinct()
     )
