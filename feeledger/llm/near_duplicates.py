@@ -90,14 +90,14 @@ def _across(nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
                 yield pa.RecordBatch.from_arrays([pa.repeat(node, len(values)), pa.array(values)], names=["node", "shingle"])
 
     each = materialize(_sets(docs, nodes, shingle_words).mapInArrow(spread, "node bigint, shingle bigint"))
-    # A shingle that one component has to itself cannot link two, but takes its place in the order.
-    uses = each.join(nodes, "node").groupBy("shingle").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high"))
-    rarest = Window.partitionBy("node").orderBy("uses", "shingle")
+    # The rarest come first: shingles of one node alone, which only need counting, then the others by their uses.
+    uses = each.join(nodes, "node").groupBy("shingle").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high")).where("uses > 1")
+    own = Window.partitionBy("node")
     shown = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     prefix = (
         each.join(uses, "shingle")
-        .withColumn("place", F.row_number().over(rarest))
         .join(nodes, "node")
+        .withColumn("place", F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("uses", "shingle")))
         .where((F.col("place") <= shown) & (F.col("low") < F.col("high")))
         .select("shingle", "place", "node", "n", "root")
     )

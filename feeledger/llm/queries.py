@@ -85,8 +85,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     terms = lexicon(docs)
     after = successors(docs, "doc_id")
-    taken = docs.join(after, "doc_id").select(F.col("next").alias("from"), "doc_id", F.floor(F.length("text") / 4).cast("int").alias("taken"))
-    heads = taken.join(docs.toDF("from", "source"), "from").select("doc_id", F.col("from").alias("next"), "taken", F.expr("substring(source, 1, taken)").alias("head"))
+    # Texts are dealt out by id once; only the parts that are taken move on from there.
+    taken = docs.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("taken")).join(after, "doc_id").withColumnsRenamed({"doc_id": "to", "next": "doc_id"})
+    heads = docs.join(taken, "doc_id").select(F.col("to").alias("doc_id"), F.col("doc_id").alias("next"), "taken", F.expr("substring(text, 1, taken)").alias("head"))
     edited = docs.join(heads, "doc_id").select(
         "doc_id", "next", F.length("text").alias("n_chars"), F.array("text", F.concat(F.expr("substring(text, 1, length(text) - taken)"), "head")).alias("texts")
     )
