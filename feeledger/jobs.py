@@ -18,7 +18,7 @@ from feeledger.operators import merge as mg
 from feeledger.operators import reports as rp
 from feeledger.operators.hashing import duplicate_files
 from feeledger.plans import sinks
-from feeledger.plans.backlog import Backlog, Releases, backlog
+from feeledger.plans.backlog import Backlog, Releases, backlog, narrowed
 from feeledger.sources.tables import Landed
 from feeledger.storage import run_folder
 
@@ -391,7 +391,8 @@ def sync_release(spark: SparkSession, folder: str, file_code: str = "PFNAT25Z")
     """Load one named release: parse, skip if seen, merge and report."""
     from feeledger.plans.single import sync_one
 
-    return sync_one(_releases(spark, folder), file_code, DEFAULT_RUN_TS)
+    landed = narrowed(Landed(spark, folder), lambda units: units.where(F.col("file_code") == file_code.upper()))
+    return sync_one(Releases(landed), file_code, DEFAULT_RUN_TS)
 
 
 def release_diff(spark: SparkSession, folder: str) -> DataFrame:

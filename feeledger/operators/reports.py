@@ -137,7 +137,7 @@ def source_of_row() -> F.Column:
     return F.when(national, "CLFS").otherwise("MPFS")
 
 
-def approx_codes_by_year(store: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_codes_by_year(store: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct codes per source and year (HyperLogLog++)."""
     return store.groupBy(source_of_row().alias("source_file"), "procedure_fee_year").agg(
         F.approx_count_distinct("procedure_code", rsd).cast("double").alias("distinct_codes")
@@ -195,7 +195,10 @@ def run_digest(outcomes: DataFrame) -> DataFrame:
 
 
 def release_notices(outcomes: DataFrame) -> DataFrame:
-    """One notice per non-unavailable outcome, with subject and body text."""
+    """One notice per non-unavailable outcome, with subject and body text.
+
+    A release with several landed files has an outcome, and so a notice, for each.
+    """
     o = outcomes.where(F.col("status") != "unavailable")
     kind = F.when(F.col("status") == "processed", "new_data").when(
         F.col("status") == "duplicate_skipped", "duplicate"
@@ -217,20 +220,14 @@ def release_notices(outcomes: DataFrame) -> DataFrame:
         .when(kind == "duplicate", F.format_string("Release %s has the same content as one already loaded; nothing changed.", F.col("file_code")))
         .otherwise(F.format_string("Release %s could not be loaded: %s.", F.col("file_code"), F.col("error")))
     )
-    per_unit = o.select(
+    return o.select(
         "file_code",
-        "order",
         kind.alias("kind"),
         *[F.when(kind == "new_data", F.col(c)).alias(c) for c in counts],
         F.when(kind == "error", F.col("error")).alias("error"),
         subject.alias("subject"),
         body.alias("body"),
     )
-    # One notice per release code: the last of its units in processing order.
-    last = per_unit.groupBy("file_code").agg(
-        F.max_by(F.struct(*[c for c in per_unit.columns if c not in ("file_code", "order")]), F.col("order")).alias("n")
-    )
-    return last.select("file_code", "n.*")
 
 
 def top_price_changes(changes: DataFrame, k: int = 100) -> DataFrame:
@@ -252,7 +249,11 @@ def top_price_changes(changes: DataFrame, k: int = 100) -> DataFrame:
 
 
 def release_diff(records: DataFrame, units: DataFrame) -> DataFrame:
-    """Keys added, removed or changed between successive paths of one release."""
+    """Keys added, removed or changed between successive paths of one release.
+
+    A file without records failed as a whole and is no version: its neighbours are compared with each other.
+    """
+    units = units.join(records.select("path").distinct(), "path", "left_semi")
     per_code = Window.partitionBy("file_code").orderBy("landed_at", "path")
     pairs = (
         units.select("file_code", "path", "landed_at")
@@ -305,9 +306,10 @@ def key_collisions(records: DataFrame, store: DataFrame) -> DataFrame:
 def late_releases(release_lines: DataFrame, release_archives: DataFrame) -> DataFrame:
     """Units that landed after a unit that comes later in (year, file_code) order.
 
-    Per source, units are ranked by (year, file_code) and walked in landing
-    order; a unit's count is the number of strictly earlier landings with a
-    higher rank.  The walk is over the unit table (one row per landed file).
+    Per source, a unit's count is the number of strictly earlier landings with a higher rank in
+    (year, file_code) order.  A higher rank first differs in a binary digit that is 1 there and 0 here,
+    so it is counted as running sums of that digit over the ranks that agree before it.  That takes a
+    few rows per unit, however many units landed before.
     """
     digits = F.regexp_extract(F.col("file_code"), "([0-9]{2})", 1)
     year = F.when(digits != "", F.lit(2000) + digits.cast("int"))
@@ -326,12 +328,18 @@ def late_releases(release_lines: DataFrame, release_archives: DataFrame) -> Data
     ranked = units.withColumn(
         "r", F.dense_rank().over(Window.partitionBy("source_file").orderBy("year", "file_code"))
     ).withColumn("t", F.unix_micros("landed_at"))
-    earlier = Window.partitionBy("source_file").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
-    seen = ranked.withColumn("_before", F.collect_list("r").over(earlier))
-    n = F.size(F.filter("_before", lambda x: x > F.col("r")))
-    return seen.select(
-        "source_file", "file_code", "unit_id", "landed_at", n.cast("bigint").alias("overtaken_by")
-    ).where(F.col("overtaken_by") > 0)
+    digit = ranked.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(30)))).select(
+        "source_file", "file_code", "unit_id", "landed_at", "t", "k",
+        F.expr("shiftright(r, k + 1)").alias("before"),
+        F.expr("shiftright(r, k) & 1").alias("digit"),
+    )
+    earlier = Window.partitionBy("source_file", "k", "before").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    higher = digit.withColumn("higher", F.coalesce(F.sum("digit").over(earlier), F.lit(0))).where(F.col("digit") == 0)
+    return (
+        higher.groupBy("source_file", "file_code", "unit_id", "landed_at")
+        .agg(F.sum("higher").cast("bigint").alias("overtaken_by"))
+        .where(F.col("overtaken_by") > 0)
+    )
 
 
 def stated_count_check(catalog: DataFrame, records: DataFrame, units: DataFrame) -> DataFrame:

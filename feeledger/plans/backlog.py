@@ -17,7 +17,9 @@ pass through untouched.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from copy import copy
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -268,7 +270,21 @@ class Releases:
             "path",
             "error",
         )
-        return text.unionByName(arch).unionByName(arch_text)
+        # A chosen member that is empty or cannot be decompressed gives no line at all.
+        silent = (
+            self.archive_set.chosen.select("archive_id", "file_code", "source_file")
+            .join(self.archive_set.lines.select("archive_id").distinct(), "archive_id", "left_anti")
+            .join(self.archive_set.archive_errors().select("archive_id"), "archive_id", "left_anti")
+            .select(
+                "file_code",
+                "source_file",
+                F.lit("archive").alias("unit"),
+                F.col("archive_id").cast("string").alias("unit_id"),
+                F.lit(None).cast("string").alias("path"),
+                F.lit("empty").alias("error"),
+            )
+        )
+        return text.unionByName(arch).unionByName(arch_text).unionByName(silent)
 
     @cached_property
     def units(self) -> DataFrame:
@@ -466,8 +482,22 @@ class Backlog:
         )
 
 
+def narrowed(landed: Landed, keep: Callable[[DataFrame], DataFrame]) -> Landed:
+    """Landed tables whose lines and archives are filtered where they are read, before any parsing."""
+    out = copy(landed)
+    out.release_lines, out.release_archives = keep(landed.release_lines), keep(landed.release_archives)
+    return out
+
+
 def backlog(spark: SparkSession, folder: str, **kw) -> Backlog:
-    return Backlog(Releases(Landed(spark, folder)), **kw)
+    """A run over the landed tables; units it would not load are never parsed."""
+    run = Backlog(Releases(Landed(spark, folder)), **kw)
+    landed = run.landed
+    if run.pending_only:
+        landed = narrowed(landed, lambda units: units.join(run.settled_codes, "file_code", "left_anti"))
+    if run.until is not None:
+        landed = narrowed(landed, lambda units: units.where(F.col("landed_at") <= F.lit(run.until).cast("timestamp")))
+    return replace(run, releases=Releases(landed))
 
 
 def records_with_seq(records: DataFrame, units: DataFrame) -> DataFrame:

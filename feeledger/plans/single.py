@@ -26,12 +26,19 @@ def unit_of(releases: Releases, file_code: str) -> DataFrame:
         F.coalesce("path", "unit_id").alias("path"),
         "file_code",
         "source_file",
-        F.lit(None).cast("timestamp").alias("landed_at"),
+        F.when(F.col("unit") == "archive", F.col("unit_id")).alias("_unit"),
         "error",
     )
-    failed = failed.join(
-        releases.units.select("path", F.col("landed_at").alias("_t")), "path", "left"
-    ).withColumn("landed_at", F.coalesce("landed_at", "_t")).drop("_t")
+    archives = releases.landed.release_archives.select(
+        F.col("archive_id").cast("string").alias("_unit"), F.col("landed_at").alias("_archive_t")
+    )
+    landings = releases.units.select("path", F.col("landed_at").alias("_t"))
+    failed = (
+        failed.join(landings, "path", "left")
+        .join(archives, "_unit", "left")
+        .withColumn("landed_at", F.coalesce("_t", "_archive_t"))
+        .drop("_t", "_unit", "_archive_t")
+    )
     candidates = parsed.join(failed.select("path"), "path", "left_anti").unionByName(failed)
     mine = candidates.where(F.col("file_code") == F.lit(code))
     return mine.groupBy("file_code").agg(
@@ -52,6 +59,11 @@ def sync_one(releases: Releases, file_code: str, run_ts: str) -> DataFrame:
         landed.ledger.where(F.col("status") == "processed").select("content_hash").distinct().withColumn("_seen", F.lit(True))
     )
     fetch = cat.fetch_outcomes(landed.detail_pages, landed.downloads).where(F.col("file_code") == F.lit(code))
+    # A code can be fetched under both sources; the landed unit's own counts, or else a failed one.
+    own = fetch.join(unit.select("file_code", F.col("source_file").alias("_own")), "file_code", "left")
+    fetch = own.groupBy("file_code").agg(
+        F.max_by(F.struct("source_file", "outcome"), F.struct(F.col("source_file").eqNullSafe(F.col("_own")), F.col("outcome") == "unavailable", "source_file")).alias("f")
+    ).select("file_code", "f.source_file", "f.outcome")
     base = landed.spark.range(1).select(F.lit(code).alias("file_code"))
     j = (
         base.join(unit, "file_code", "left")
