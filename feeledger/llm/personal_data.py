@@ -118,7 +118,7 @@ class Sites:
                 features.append(_features(m[0]))
         table = np.array(rows, np.int64).reshape(-1, 3)
         links = [np.array(edges, np.int64).reshape(-1, 2) for edges in (chain, skip)]
-        return cls(*table.T, np.array(features).reshape(len(rows), -1), *links)
+        return cls(*table.T, np.array(features, float).reshape(len(rows), len(_features("0"))), *links)
 
     def labels(self, spans: list[list[Span]]) -> np.ndarray:
         """1 + the kind of the pattern match that overlaps a site, or 0."""
