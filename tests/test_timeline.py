@@ -7,10 +7,11 @@ from helpers import frame
 
 T0 = dt.datetime(2025, 1, 1)
 
-LAB = """<html><body><table><thead><tr><th>File Name</th><th>Description</th><th>Calendar Year</th></tr></thead><tbody>
-<tr><td><a href="/files/25clabq1">25CLABQ1</a></td><td>Q1 release</td><td>2025</td></tr>
-<tr><td><a href="/files/25clabq2">25CLABQ2</a></td><td>Q2 release</td><td>2025</td></tr>
-</tbody></table></body></html>"""
+LAB = (
+    "<table><tr><td>Release</td><td>Notes</td><td>Calendar Year</td></tr>"
+    '<tr><td><a href="/lab/25clabq1">25CLABQ1</a></td><td>Q1 prices</td><td>2025</td></tr>'
+    '<tr><td><a href="/lab/25clabq2">25CLABQ2</a></td><td>Q2 prices</td><td>2025</td></tr></table>'
+)
 
 PHYS = """<html><body><table>
 <tr><td><a href="/files/pfrev25a">PFREV25A</a></td><td>CY 2025 release</td></tr>
