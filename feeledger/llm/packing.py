@@ -23,6 +23,9 @@ from feeledger.llm.tokens import encoder, read_vocabulary
 WINDOWS = 128
 SLACK = 3
 
+#: How full many windows can be on average.
+FILLED = 0.988
+
 PIECES = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -63,7 +66,9 @@ def balance(sizes: list[int], windows: int) -> np.ndarray:
 
 def pack_pieces(sizes: list[int], capacity: int) -> np.ndarray:
     """Windows for all pieces, as few as differencing can fill without passing ``capacity``."""
-    windows = max(1, -(-sum(sizes) // capacity))
+    total = sum(sizes)
+    # Differencing leaves sums about a hundredth apart, so many windows need some room from the start.
+    windows = max(1, -(-total // capacity), int(total / (FILLED * capacity)))
     while True:
         found = balance(sizes, windows)
         if np.bincount(found, sizes, windows).max(initial=0) <= capacity:
