@@ -33,7 +33,7 @@ SURE_BYTES = 200
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
-PREDICTIONS = "doc_id bigint, lang_pred string, score double, margin double, rejected boolean"
+PREDICTIONS = {"lang_pred": "string", "score": "double", "margin": "double", "rejected": "boolean"}
 
 
 def letters(text: str) -> bytes:
@@ -61,12 +61,12 @@ def fit(labelled: DataFrame) -> dict[str, bytes]:
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.002) -> DataFrame:
     """Predict the language of every whole ``text``.
 
-    Returns ``doc_id``, ``lang_pred``, ``score`` (0 to 1, the smallest output's share against the
+    Adds to the columns of ``docs``, or replaces, ``lang_pred``, ``score`` (0 to 1, the smallest output's share against the
     runner-up's), ``margin`` (how much smaller it is, as a share of the runner-up) and ``rejected``.
     A text that is NULL or has no letter gets ``und`` with score 0 and is rejected, as is any text
     when no language is known.  One of ``SURE_BYTES`` or more whose margin lies below ``margin`` keeps its best
-    language but is rejected.  Equal sizes go to the language that comes first in ``dictionaries``.  Other
-    columns are ignored.
+    language but is rejected.  Equal sizes go to the language that comes first in ``dictionaries``.  Repeated
+    rows are judged each.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,9 +94,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.
         for batch in slices(batches):
             found = [predict(text) for text in batch.column("text").to_pylist()]
             langs, scores, margins, rejected = zip(*found, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(margins, pa.float64()), pa.array(rejected, pa.bool_())],
-                names=["doc_id", "lang_pred", "score", "margin", "rejected"],
-            )
+            columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(margins, pa.float64()), pa.array(rejected, pa.bool_())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *PREDICTIONS])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PREDICTIONS)
+    kept = docs.drop(*PREDICTIONS)
+    return kept.mapInArrow(run, kept.withColumns({name: F.lit(None).cast(kind) for name, kind in PREDICTIONS.items()}).schema)

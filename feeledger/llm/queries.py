@@ -58,7 +58,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from four fifths of those with a known one."""
     docs = read_table(spark, folder, "documents")
-    found = language.identify(docs, language.fit(docs.where(~_held_out(5))))
+    found = language.identify(docs.select("doc_id", "text"), language.fit(docs.where(~_held_out(5))))
     return found.select("doc_id", _held_out(5).alias("held_out"), "lang_pred", "score", "margin", "rejected")
 
 
