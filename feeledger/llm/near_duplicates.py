@@ -143,8 +143,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("node"), F.first("n_shingles").cast("int").alias("n"), F.first("first").alias("first"), F.first("second").alias("second"))
     )
-    tables = nodes.select("node", F.posexplode("first").alias("i", "x"), "second").select("node", "i", "x", F.posexplode("second").alias("j", "y"))
-    keyed = tables.select(F.xxhash64("i", "x", "j", "y").alias("key"), "node")
+    # Both groups of a shared key are shared themselves.  Few are, so most keys need not be formed.
+    groups = nodes.select("node", F.posexplode(F.concat("first", "second")).alias("i", "x"))
+    met = groups.groupBy("x").agg(F.count("*").alias("members")).where("members > 1").select("x")
+    by_side = [F.collect_list(F.when(side, F.col("x"))).alias(name) for name, side in (("first", F.col("i") < GROUPS), ("second", F.col("i") >= GROUPS))]
+    tables = groups.join(met, "x").groupBy("node").agg(*by_side).select("node", F.explode("first").alias("x"), "second").select("node", "x", F.explode("second").alias("y"))
+    keyed = materialize(tables.select(F.xxhash64("x", "y").alias("key"), "node"))
     # Keys of more than one node, which are few; counts are taken before the shuffle.
     repeated = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = materialize(keyed.join(repeated, "key").join(nodes.select("node", "n"), "node"))
