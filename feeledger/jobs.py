@@ -17,7 +17,7 @@ from feeledger.operators import catalog as cat
 from feeledger.operators import merge as mg
 from feeledger.operators import reports as rp
 from feeledger.operators.hashing import duplicate_files
-from feeledger.plans import sinks
+from feeledger.plans import history, sinks
 from feeledger.plans.backlog import Backlog, Releases, backlog, narrowed
 from feeledger.sources.tables import Landed
 from feeledger.storage import run_folder
@@ -395,6 +395,26 @@ def sync_release(spark: SparkSession, folder: str, file_code: str = "PFNAT25Z")
     return sync_one(Releases(landed), file_code, DEFAULT_RUN_TS)
 
 
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price each key has held, from when to when, and the release that set it."""
+    return history.price_history(history.in_order(_releases(spark, folder), by_landing=True))
+
+
+def order_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices that came out differently because releases landed out of order."""
+    return history.order_conflicts(_releases(spark, folder))
+
+
+def withdrawn_lab_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Lab prices still stored although the year's newest lab release no longer lists them."""
+    return history.withdrawn_lab_prices(Backlog(_releases(spark, folder)))
+
+
+def ledger_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Releases whose landed content changed after the ledger recorded them."""
+    return history.ledger_drift(Landed(spark, folder))
+
+
 def release_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What changed between successive landed versions of one release."""
     r = _releases(spark, folder)

@@ -19,6 +19,7 @@ LANDED_TABLES = (
     "downloads",
     "release_archives",
     "release_lines",
+    "recorded_lines",
     "pricing_store",
     "ledger",
     "sync_requests",
@@ -64,6 +65,10 @@ class Landed:
     def release_lines(self) -> DataFrame:
         return self.table("release_lines")
 
+    @cached_property
+    def recorded_lines(self) -> DataFrame:
+        return self.table("recorded_lines")
+
     @cached_property
     def pricing_store(self) -> DataFrame:
         return self.table("pricing_store")
