@@ -33,6 +33,9 @@ SIGNATURES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, firs
 
 _TEXT_BYTES = 1 << 20
 
+#: Up to so many node ids (some 20 MB) go to every executor, which saves moving all texts.
+BROADCAST_NODES = 1_000_000
+
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each row's number of distinct shingles, a 128-bit id of the set, and the two MinHash collections."""
@@ -63,40 +66,33 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """The shingle hashes of the given nodes: ``node`` and ``shingles`` (64-bit values in one binary)."""
+    """The shingle hashes of the given nodes, ascending as unsigned values: ``node`` and ``shingles``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=_TEXT_BYTES):
             hashes, sizes = shingle_sets(batch.column("text").to_pylist(), shingle_words)
-            ends = np.cumsum(sizes)
-            found = [hashes[e - n : e].tobytes() for e, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["node", "shingles"])
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(nodes, F.col("doc_id") == F.col("node"), "left_semi")
-    return texts.mapInArrow(run, "node bigint, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    wanted = F.broadcast(nodes) if nodes.count() <= BROADCAST_NODES else nodes
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, F.col("doc_id") == F.col("node"), "left_semi")
+    return texts.mapInArrow(run, "node bigint, shingles array<bigint>").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def _across(nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _across(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes with different roots that can be similar enough: ``a`` and ``b``.
 
     Two such sets share one of their rarest shingles at least, if each shows as many of them as the other
     may lack, and one more.  Texts that only have a common passage in common do not meet this way.
     """
-
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for node, held in zip(batch.column("node"), batch.column("shingles"), strict=True):
-                values = np.frombuffer(held.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.repeat(node, len(values)), pa.array(values)], names=["node", "shingle"])
-
-    each = materialize(_sets(docs, nodes, shingle_words).mapInArrow(spread, "node bigint, shingle bigint"))
+    each = materialize(sets.join(nodes, "node")).select("node", "n", "root", F.explode("shingles").alias("shingle"))
     # The rarest come first: shingles of one node alone, which only need counting, then the others by their uses.
-    uses = each.join(nodes, "node").groupBy("shingle").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high")).where("uses > 1")
+    uses = each.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("root").alias("low"), F.max("root").alias("high")).where("uses > 1")
     own = Window.partitionBy("node")
     shown = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     prefix = (
         each.join(uses, "shingle")
-        .join(nodes, "node")
         .withColumn("place", F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("uses", "shingle")))
         .where((F.col("place") <= shown) & (F.col("low") < F.col("high")))
         .select("shingle", "place", "node", "n", "root")
@@ -110,22 +106,20 @@ def _across(nodes: DataFrame, docs: DataFrame, shingle_words: int, percent: int)
     return met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those (a, b) of ``pairs`` whose whole sets are similar enough."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = x.values.to_numpy().view(np.uint64), y.values.to_numpy().view(np.uint64)
                 place = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 both = int(np.count_nonzero(y[place] == x))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    found = materialize(_sets(docs, nodes, shingle_words))
-    both = pairs.join(found.toDF("a", "of_a"), "a").join(found.toDF("b", "of_b"), "b")
+    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     return both.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -153,7 +147,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     repeated = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = materialize(keyed.join(repeated, "key").join(nodes.select("node", "n"), "node"))
     # One hub is any node, the other the one that meets the most over all its keys: the likeliest origin of a group of copies.
-    weights = shared.groupBy("node").agg(F.sum("members").alias("weight"))
+    weights = materialize(shared.groupBy("node").agg(F.sum("members").alias("weight")))
+    sets = materialize(_sets(docs, weights.select("node"), shingle_words))
     hubs = (
         shared.select("key", "node", "n")
         .join(weights, "node")
@@ -171,16 +166,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .distinct()
     )
     pairs = materialize(pairs)
-    links = materialize(_confirm(pairs, docs, shingle_words, percent))
+    links = materialize(_confirm(pairs, sets, percent))
     roots = materialize(components(links))
 
     # What the hubs could not settle: nodes that share a key with another component.
     members = shared.select("key", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
     unsettled = materialize(members.join(mixed, "key").select("node", "n", "root").distinct())
-    across = materialize(_across(unsettled, docs, shingle_words, percent).join(pairs, ["a", "b"], "left_anti"))
-    more = materialize(_confirm(across, docs, shingle_words, percent))
-    roots = components(links.unionByName(more)).withColumnRenamed("root", "component_id")
+    across = materialize(_across(unsettled, sets, percent).join(pairs, ["a", "b"], "left_anti"))
+    more = materialize(_confirm(across, sets, percent))
+    known = roots.toDF("a", "b")
+    roots = components(known.unionByName(more)).withColumnRenamed("root", "component_id")
 
     grouped = nodes.select("set_a", "set_b", "node").join(roots, "node", "left").select("set_a", "set_b", F.coalesce("component_id", "node").alias("component_id"))
     found = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(grouped, ["set_a", "set_b"], "left")
