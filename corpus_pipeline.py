@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from feeledger.llm import language, personal_data, queries
 from feeledger.llm.decontamination import contamination
 from feeledger.llm.near_duplicates import near_duplicates
+from feeledger.llm.text import light
 from feeledger.sources.tables import read_table
-from feeledger.storage import run_folder
+from feeledger.storage import materialize, run_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -27,15 +28,14 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, and rows without a doc_id, which no group can name."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    dropped = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("doc_id IS NOT NULL AND NOT kept")
+    return docs.join(light(materialize(dropped.select("doc_id"))), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     found = contamination(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(light(materialize(found)), "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

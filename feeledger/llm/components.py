@@ -25,10 +25,10 @@ def components(links: DataFrame) -> DataFrame:
     edges = materialize(edges)
     state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         large = _hang(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         small = _hang(large)
-        hung = small.select("b", "m").union(small.select("a", "m")).toDF("a", "b").where("a != b").distinct()
+        hung = small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a != b").distinct()
         edges = materialize(hung)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == state:

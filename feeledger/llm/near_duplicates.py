@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from feeledger.llm.batches import slices
 from feeledger.llm.components import components
 from feeledger.llm.shingles import mix, shingle_sets
+from feeledger.llm.text import light
 from feeledger.storage import materialize
 
 #: Groups in each of the two collections, and MinHash values in a group.  Of two documents with a
@@ -33,9 +34,6 @@ SIGNATURES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, firs
 
 _TEXT_BYTES = 1 << 20
 
-#: Up to so many node ids (some 20 MB) go to every executor, which saves moving all texts.
-BROADCAST_NODES = 1_000_000
-
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Each row's number of distinct shingles, a 128-bit id of the set, and the two MinHash collections."""
@@ -75,8 +73,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
             found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), found], names=["node", "shingles"])
 
-    wanted = F.broadcast(nodes) if nodes.count() <= BROADCAST_NODES else nodes
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, F.col("doc_id") == F.col("node"), "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(light(nodes), F.col("doc_id") == F.col("node"), "left_semi")
     return texts.mapInArrow(run, "node bigint, shingles array<bigint>").groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 

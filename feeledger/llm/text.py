@@ -20,6 +20,18 @@ def plain_words(text: Column) -> Column:
     return F.coalesce(F.array_remove(found, ""), F.array().cast("array<string>"))
 
 
+#: Up to so many ids (some 20 MB) are sent to every executor.
+BROADCAST_IDS = 1_000_000
+
+
+def light(ids: DataFrame) -> DataFrame:
+    """Mark a table of ids for broadcast if it is small, so that a join with texts need not move the texts.
+
+    ``ids`` is counted here and read again by the join, so it should be a stored result.
+    """
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def blocks(table: DataFrame, key: str, rows: int) -> list[DataFrame]:
     """Cut ``table`` by a hash of ``key`` into blocks of about ``rows`` rows, small enough to broadcast."""
     n = max(1, ceil(table.count() / rows))
