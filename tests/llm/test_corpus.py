@@ -137,6 +137,34 @@ def test_fingerprints_survive_edits(spark):
     assert close > 0.5 > 0.3 > far
 
 
+@pytest.mark.parametrize("changed", [0, 8], ids=["copies", "near copies"])
+def test_fingerprints_of_a_text_that_a_third_of_all_rows_copy(spark, changed):
+    rng = random.Random(3)
+    words = [f"t{i}" for i in range(2000)]
+    make = lambda: rng.sample(words, 100)
+    copied, others = make(), [make() for _ in range(200)]
+    copies = [list(copied) for _ in range(100)]
+    for text in copies:
+        for at in rng.sample(range(100), changed):
+            text[at] = rng.choice(words)
+    edited = [a[:75] + b[:25] for a, b in zip(copies, others, strict=False)]
+    table = lambda texts: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)
+    terms = lexicon(table(copies + others))
+    found = {r["doc_id"]: r["fingerprint"] for r in fingerprints(table(copies + edited + others), terms, ["doc_id"]).collect()}
+    pairs = spark.createDataFrame([(found[i], found[i + 100], found[(i + 1) % 100], found[i + 200]) for i in range(100)], "a string, edited string, copy string, other string")
+    edit, copy, other = pairs.agg(*(F.avg(likeness(F.col("a"), F.col(c))) for c in ("edited", "copy", "other"))).first()
+    assert edit > 0.4 and copy > 0.6 and other < 0.15
+
+
+def test_fingerprints_without_terms_of_the_lexicon_survive_edits(spark):
+    text = lambda i, kept: " ".join(f"t{k}x{i}" if k < kept else f"u{k}x{i}" for k in range(80))
+    docs = spark.createDataFrame([(i, text(i, 80)) for i in range(40)] + [(i + 40, text(i, 60)) for i in range(40)], DOCS)
+    found = {r["doc_id"]: r["fingerprint"] for r in fingerprints(docs, spark.createDataFrame([], "term long"), ["doc_id"]).collect()}
+    pairs = spark.createDataFrame([(found[i], found[i + 40], found[(i + 1) % 40]) for i in range(40)], "a string, b string, c string")
+    close, far = pairs.agg(F.avg(likeness(F.col("a"), F.col("b"))), F.avg(likeness(F.col("a"), F.col("c")))).first()
+    assert close > 0.4 and far < 0.1
+
+
 def test_successors_wrap_around(spark):
     ids = [3, 8, 1, 40, 12, 8]
     found = {r["v"]: r["next"] for r in successors(spark.createDataFrame([(i,) for i in ids], "v long"), "v").collect()}
