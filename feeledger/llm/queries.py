@@ -17,6 +17,7 @@ from feeledger.llm.fingerprints import fingerprints, lexicon, likeness
 from feeledger.llm.near_duplicates import near_duplicates
 from feeledger.llm.order import successors
 from feeledger.llm.packing import pack
+from feeledger.llm.text import light
 from feeledger.llm.token_file import read_token_file, write_token_file
 from feeledger.sources.tables import read_table
 from feeledger.storage import materialize, run_folder
@@ -77,13 +78,23 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """Documents (``doc_id``, ``text``) with the greatest text of each repeated id; only those texts are moved."""
+    repeated = light(materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id")))
+    greatest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(greatest)
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its text with the last quarter taken from the next one.
 
-    They show how well a fingerprint survives an edit, and that it tells different texts apart.
+    They show how well a fingerprint survives an edit, and that it tells different texts apart.  Rows that
+    repeat a doc_id give one row, for the greatest of their texts.  Rows without a doc_id give one each; as
+    they have no next document, all columns that compare are NULL.
     """
-    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    terms = lexicon(docs)
+    every = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    terms = lexicon(every)
+    docs = _one_row_each(every.where("doc_id IS NOT NULL"))
     after = successors(docs, "doc_id")
     # Texts are dealt out by id once; only the parts that are taken move on from there.
     taken = docs.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("taken")).join(after, "doc_id").withColumnsRenamed({"doc_id": "to", "next": "doc_id"})
@@ -96,7 +107,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     wide = both.groupBy("doc_id").agg(F.min_by("fingerprint", "edited").alias("fingerprint"), F.max_by("fingerprint", "edited").alias("edited_fingerprint"))
     found = materialize(digests.join(wide, "doc_id"))
     following = found.select(F.col("doc_id").alias("next"), F.col("fingerprint").alias("next_fingerprint"))
-    return found.join(following, "next").select(
+    nameless = materialize(every.where("doc_id IS NULL").withColumn("row", F.monotonically_increasing_id()))
+    alone = nameless.select("doc_id", "row", F.length("text").cast("long").alias("n_chars")).join(fingerprints(nameless, terms, ["row"]), "row").drop("row")
+    compared = found.join(following, "next").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
@@ -105,6 +118,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
     )
+    return compared.unionByName(alone, allowMissingColumns=True)
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feeledger.llm import language, language_model, personal_data, url_filter
+from feeledger.llm import language, language_model, personal_data, queries, url_filter
 from feeledger.llm.decontamination import contamination
 from feeledger.llm.fingerprints import fingerprints, lexicon, likeness
 from feeledger.llm.near_duplicates import near_duplicates
@@ -165,6 +165,16 @@ def test_fingerprints_without_terms_of_the_lexicon_survive_edits(spark):
     assert close > 0.4 and far < 0.1
 
 
+def test_fingerprints_of_rows_with_repeated_and_missing_ids(spark, tmp_path):
+    text = lambda i: " ".join(f"w{i}x{k}" for k in range(20))
+    rows = [(1, text(1)), (1, text(1)), (1, None), (2, text(2)), (3, text(3)), (None, text(3)), (None, text(3)), (None, None)]
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_fingerprints(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_chars"]) for r in found) == [(0, 0), (0, len(text(3))), (0, len(text(3))), (1, len(text(1))), (2, len(text(2))), (3, len(text(3)))]
+    assert len({r["fingerprint"] for r in found if r["n_chars"] and r["doc_id"] in (3, None)}) == 1
+    assert all((r["near_next"] is None, r["edited_sha256"] is None) == (r["doc_id"] is None,) * 2 for r in found)
+
+
 def test_successors_wrap_around(spark):
     ids = [3, 8, 1, 40, 12, 8]
     found = {r["v"]: r["next"] for r in successors(spark.createDataFrame([(i,) for i in ids], "v long"), "v").collect()}
