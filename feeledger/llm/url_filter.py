@@ -4,6 +4,7 @@ A host's share of bad pages is estimated from its own labelled pages and from a
 is the estimate for its registered domain, which in turn leans on its suffix and that on all pages.  How
 strongly each level leans on the next is learnt from how much shares differ within it.  A host is blocked
 when even the lower bound of its share is too high, so a few bad pages of an unknown host do not suffice.
+A host without labelled pages is judged by what is known of its domain, or else of its suffix or all pages.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.llm.text import ascii_lower
+from feeledger.llm.text import ascii_lower, light
 from feeledger.storage import materialize
 
 #: Prior strengths, in labelled pages, stay within these bounds.
@@ -62,36 +63,62 @@ def _strength(groups: DataFrame) -> tuple[float, float]:
 
 
 def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame:
-    """From labelled pages (``host``, ``bad`` boolean) to ``host``, ``n``, ``bad``, ``share`` and its ``lower`` bound.
+    """From labelled pages (``host``, ``bad`` boolean) to ``level``, ``name``, ``n``, ``bad``, ``share`` and its ``lower`` bound.
 
-    The bound lies ``deviations`` standard deviations below the mean.  Rows with a NULL in either column are
-    left out; repeated rows count each.
+    The levels are ``host``, ``domain``, ``suffix`` and ``all`` (with an empty name).  Above hosts, share and
+    bound are those of a host of which nothing more is known than that it belongs there.  The bound lies
+    ``deviations`` standard deviations below the mean.  Rows with a NULL in either column are left out;
+    repeated rows count each.
     """
     usable = outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull())
     hosts = usable.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
     hosts = materialize(hosts.withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", F.substring_index("domain", ".", -1)))
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    share, strong = _strength(suffixes)
+    pages = suffixes.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).where("n > 0")
+    share, of_suffix = _strength(suffixes)
+    of_domain, of_host = _strength(domains)[1], _strength(hosts)[1]
     mean = lambda prior, strength: (F.col("bad") + prior * strength) / (F.col("n") + strength)
-    suffixes = suffixes.select("suffix", mean(F.lit(share), strong).alias("suffix_share"))
-    strong = _strength(domains)[1]
-    domains = domains.join(suffixes, "suffix").select("domain", mean(F.col("suffix_share"), strong).alias("domain_share"))
-    strong = _strength(hosts)[1]
-    known = hosts.join(domains, "domain").withColumn("share", mean(F.col("domain_share"), strong))
-    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + strong + 1))
-    return known.select("host", "n", "bad", "share", F.greatest(F.lit(0.0), F.col("share") - deviations * deviation).alias("lower"))
+    suffixes = suffixes.withColumn("share", mean(F.lit(share), of_suffix))
+    domains = domains.join(suffixes.select("suffix", F.col("share").alias("prior")), "suffix").withColumn("share", mean(F.col("prior"), of_domain))
+    hosts = hosts.join(domains.select("domain", F.col("share").alias("prior")), "domain").withColumn("share", mean(F.col("prior"), of_host))
+
+    def level(table: DataFrame, kind: str, name: Column, strength: float, below: list[float]) -> DataFrame:
+        # Variance as a part of share * (1 - share), the most there can be; each level below adds its part of what is left.
+        part = 1 / (F.col("n") + strength + 1)
+        for s in below:
+            part = part + (1 - part) / (s + 1)
+        deviation = F.sqrt(F.col("share") * (1 - F.col("share")) * part)
+        return table.select(F.lit(kind).alias("level"), name.alias("name"), "n", "bad", "share", F.greatest(F.lit(0.0), F.col("share") - deviations * deviation).alias("lower"))
+
+    found = level(hosts, "host", F.col("host"), of_host, [])
+    found = found.unionByName(level(domains, "domain", F.col("domain"), of_domain, [of_host]))
+    found = found.unionByName(level(suffixes, "suffix", F.col("suffix"), of_suffix, [of_domain, of_host]))
+    return found.unionByName(level(pages.withColumn("share", F.lit(share)), "all", F.lit(""), 1, [of_suffix, of_domain, of_host]))
+
+
+def _bad_hosts(hosts: DataFrame, reputation: DataFrame, most_bad: float) -> DataFrame:
+    """Those of the distinct ``host`` whose lower bound, at the nearest level with labelled pages, lies above ``most_bad``."""
+    known = materialize(reputation.select("level", "name", "lower"))
+    found = hosts.withColumn("domain", domain_of(F.col("host"))).withColumn("suffix", F.substring_index("domain", ".", -1))
+    for level in ("host", "domain", "suffix"):
+        found = found.join(light(known.where(F.col("level") == level).select(F.col("name").alias(level), F.col("lower").alias(f"{level}_lower"))), level, "left")
+    overall = known.where("level = 'all'").first()
+    named = F.col("host").rlike(r"[^0-9.:](:[0-9]*)?$")  # the last numbers of an IP address are no domain
+    above = F.coalesce(F.when(named, F.coalesce("domain_lower", "suffix_lower")), F.lit(overall["lower"] if overall else 0.0))
+    return found.where(F.coalesce("host_lower", F.when(F.col("host") != "", above)) > most_bad).select("host")
 
 
 def judge(pages: DataFrame, rules: dict[str, str], reputation: DataFrame, most_bad: float = 0.2) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) of every row's ``url``.
 
     A rule decides where one fits.  Otherwise a page is blocked if its host's lower bound lies above
-    ``most_bad``.  A host without labelled pages is allowed, as is a NULL url, which has an empty host.
-    Repeated rows are judged each; other columns are ignored.
+    ``most_bad``.  A host without labelled pages has the bound of its domain, or else of its suffix or of all
+    pages.  An empty host, which a NULL url has, is judged by its own pages only.  Without any labelled page
+    all are allowed.  Repeated rows are judged each; other columns are ignored.
     """
-    blocked = reputation.where(F.col("lower") > most_bad).select("host", F.lit(True).alias("bad_host")).distinct()
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    blocked = light(materialize(_bad_hosts(parsed.select("host").distinct(), reputation, most_bad))).withColumn("bad_host", F.lit(True))
     ruled = parsed.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules)).join(blocked, "host", "left")
     own = F.when(F.col("bad_host"), "block").otherwise("allow")
     by_rule = F.coalesce(*(F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()), own) if rules else own

@@ -247,6 +247,20 @@ def test_urls(spark):
     ]
 
 
+def test_hosts_without_labels_are_judged_by_the_nearest_level_that_has_some(spark):
+    outcomes = [(f"h{i % 20}.{domain}", i % 100 < bad) for domain, bad in (("bad.org", 99), ("good.org", 1), ("worse.net", 99), ("worst.net", 99)) for i in range(400)]
+    outcomes += [("fine.bad.org", False)] * 200
+    known = url_filter.host_reputation(spark.createDataFrame(outcomes, "host string, bad boolean"))
+    hosts = {"new.bad.org": "block", "new.bad.org:80": "block", "fine.bad.org": "allow", "new.good.org": "allow", "h1.worse.net": "block"}
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)] + [(9, None)], "page_id long, url string")
+    assert {r["host"]: r["verdict"] for r in url_filter.judge(pages, {}, known).collect()} == hosts | {"": "allow"}
+    levels = {(r["level"], r["name"]): r for r in known.collect()}
+    assert levels["domain", "bad.org"]["lower"] > 0.2 > levels["domain", "good.org"]["lower"]
+    assert levels["suffix", "net"]["share"] > levels["all", ""]["share"] > levels["domain", "good.org"]["share"]
+    none = url_filter.host_reputation(spark.createDataFrame([], "host string, bad boolean"))
+    assert {r["verdict"] for r in url_filter.judge(pages, {}, none).collect()} == {"allow"}
+
+
 @pytest.mark.parametrize("name", ["packing", "languages", "likelihood", "passages", "fingerprints", "personal data", "near-duplicates"])
 def test_empty_tables(spark, tokenizer_dir, name):
     docs = spark.createDataFrame([], DOCS + ", lang string")
