@@ -26,16 +26,29 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``: the doc_id, or for rows without one a stored number of their own above all ids."""
+    nameless = materialize(docs.where("doc_id IS NULL").withColumn("row_key", F.monotonically_increasing_id()))
+    if nameless.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    last = docs.agg(F.max("doc_id")).first()[0] or 0
+    named = docs.where("doc_id IS NOT NULL").withColumn("row_key", F.col("doc_id"))
+    return named.unionByName(nameless.withColumn("row_key", F.col("row_key") + F.lit(max(last, 0) + 1)))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates, and rows without a doc_id, which no group can name."""
-    dropped = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("doc_id IS NOT NULL AND NOT kept")
-    return docs.join(light(materialize(dropped.select("doc_id"))), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near-duplicates; those without a doc_id come last."""
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    dropped = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(light(materialize(dropped)), "row_key", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = contamination(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(light(materialize(found)), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    found = contamination(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
+    return keyed.join(light(materialize(found.select(F.col("doc_id").alias("row_key")))), "row_key", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ ROWS = [
     (10, "", None, None),
     (None, LONG, "d", None),
     (None, None, None, None),
+    (None, f"other {PASSAGE} end", "e", None),
 ]
 
 
@@ -33,9 +34,11 @@ def test_one_document_of_each_group_stays(spark, either_join):
     kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(ROWS, SCHEMA), "")
     assert kept.columns == ["doc_id", "text", "kept", "node"]
     assert ids(kept) == [5, 8, 9, 10, None, None]
+    assert LONG not in [r["text"] for r in kept.where("doc_id IS NULL").collect()]
 
 
 def test_documents_with_benchmark_passages_go(spark, either_join, tmp_path):
     spark.createDataFrame([(1, PASSAGE), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = corpus_pipeline.without_benchmark(spark, spark.createDataFrame(ROWS, SCHEMA), str(tmp_path))
     assert ids(kept) == [5, 7, 7, 9, 10, None, None]
+    assert {r["text"] for r in kept.where("doc_id IS NULL").collect()} == {LONG, None}
