@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from feeledger.llm import language, language_model, personal_data, url_filter
 from feeledger.llm.decontamination import contamination
 from feeledger.llm.fingerprints import fingerprints, lexicon, likeness
+from feeledger.llm.infilling import fill_in_middle, restore
+from feeledger.llm.manifest import digest_of, merkle_manifest
 from feeledger.llm.near_duplicates import near_duplicates
 from feeledger.llm.order import successors
 from feeledger.llm.packing import pack
+from feeledger.llm.simhash import simhash_groups
 from feeledger.llm.text import light
 from feeledger.llm.token_file import read_token_file, write_token_file
 from feeledger.sources.tables import read_table
@@ -152,3 +155,31 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     linked = pages.select(url_filter.host_of(F.col("url")).alias("host"), document.alias("doc_id"))
     outcomes = linked.join(labels, "doc_id").select("host", (F.col("toxic") == 1).alias("bad"))
     return url_filter.judge(pages, URL_RULES, url_filter.host_reputation(outcomes))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut and rearranged for filling in its middle, with checksums of the result and of the text rebuilt from it."""
+    found = fill_in_middle(read_table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(restore(F.col("output"), F.col("form"))).alias("restored_sha256")
+    )
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in four bits at most."""
+    return simhash_groups(read_table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A digest over all documents and the proof of each, checked on documents of which a seventh are changed on purpose."""
+    docs = read_table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = digest_of([F.col("n_chars") + 1 if c == "n_chars" else c for c in columns])
+    leaf = digest_of(columns)
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    leaves = docs.select("doc_id", F.col("lang").alias("tree"), leaf.alias("leaf"), F.when(tampered, changed).otherwise(leaf).alias("presented"))
+    siblings = F.array_join(F.transform("proof", lambda s: F.substring(s, 2, 64)), "")
+    return merkle_manifest(leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
