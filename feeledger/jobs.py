@@ -7,7 +7,8 @@ returns a DataFrame.  They are thin compositions of the operators in
 
 from __future__ import annotations
 
-import uuid
+from copy import copy
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from feeledger.operators import catalog as cat
 from feeledger.operators import merge as mg
 from feeledger.operators import reports as rp
 from feeledger.operators.hashing import duplicate_files
-from feeledger.plans import history, sinks
-from feeledger.plans.backlog import Backlog, Releases, backlog, narrowed
+from feeledger.plans import checks, history, requests, sinks
+from feeledger.plans.backlog import Backlog, Releases, backlog, empty_pricing, narrowed
+from feeledger.plans.store import Store
 from feeledger.sources.tables import Landed
-from feeledger.storage import run_folder
+from feeledger.storage import materialize, run_folder
 
 # Timestamp stamped on change rows and ledger rows when none is given.
 DEFAULT_RUN_TS = "2027-01-01 00:00:00"
@@ -324,46 +326,53 @@ def duplicate_releases(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _backlog(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> Backlog:
-    return backlog(spark, folder, run_ts=run_ts)
+    return backlog(Landed(spark, folder), run_ts=run_ts)
 
 
-def run_backlog(spark: SparkSession, folder: str, out_root: str, run_ts: str = DEFAULT_RUN_TS, run_id: str | None = None) -> dict:
-    """Run a whole check: write changed price years, the change log, then the ledger.
+def open_store(landed: Landed, out_root: str) -> tuple[Landed, Store]:
+    """The loader's tables in ``out_root``, and the landed tables with those in place of the stored ones.
 
-    Tables land under ``out_root`` (``pricing``, ``change_log``, ``ledger``).
-    Returns the backlog and the folder names.
+    In a new folder they start from the landed ``pricing_store`` and ``ledger``.
     """
-    b = _backlog(spark, folder, run_ts)
-    run_id = run_id or uuid.uuid4().hex
-    pricing = f"{out_root}/pricing"
-    sinks.lay_out_pricing(Landed(spark, folder).pricing_store, pricing)
-    changed = sinks.changed_years_of(b.results)
-    sinks.write_changed_years(b.final, changed, pricing, run_id)
-    sinks.write_change_log(b.change_log(), f"{out_root}/change_log", run_id)
-    sinks.write_ledger(b.ledger_after(), f"{out_root}/ledger")
-    return {"backlog": b, "pricing": pricing, "changed": changed, "run_id": run_id}
+    store = Store(landed.spark, out_root, landed.pricing_store, landed.ledger)
+    landed = copy(landed)
+    landed.pricing_store, landed.ledger = store.pricing, store.ledger
+    return landed, store
+
+
+def run_backlog(landed: Landed, out_root: str, run_ts: str = DEFAULT_RUN_TS) -> Store:
+    """Run a whole check and record it under ``out_root``; the next one there continues from its tables."""
+    landed, store = open_store(landed, out_root)
+    run = backlog(landed, run_ts=run_ts)
+    outcomes = materialize(run.outcomes)
+    if not outcomes.isEmpty():
+        store.record(run.final, run.change_log(), outcomes, run.ledger_after())
+    return store
+
+
+def _recorded(spark: SparkSession, folder: str, run_ts: str) -> Store:
+    return run_backlog(Landed(spark, folder), run_folder(spark, "backlog"), run_ts)
 
 
 def sync_backlog(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """The stored table after loading every pending landed release in order."""
-    out = run_backlog(spark, folder, run_folder(spark, "backlog"), run_ts)
-    return sinks.read_pricing(spark, out["pricing"])
+    return _recorded(spark, folder, run_ts).pricing
 
 
 def pricing_sink(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Rows per year of the written table and which years the run rewrote."""
-    out = run_backlog(spark, folder, run_folder(spark, "backlog"), run_ts)
-    return sinks.year_counts(sinks.read_pricing(spark, out["pricing"]), out["changed"])
+    store = _recorded(spark, folder, run_ts)
+    return sinks.year_counts(store.pricing, store.changes.select("procedure_fee_year").distinct())
 
 
 def change_log(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """Every key a backlog run inserted or changed, per applied release."""
-    return _backlog(spark, folder, run_ts).change_log()
+    """The written log of every key a backlog run inserted or changed, per applied release."""
+    return _recorded(spark, folder, run_ts).changes
 
 
 def upsert_ledger(spark: SparkSession, folder: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """The release ledger after recording a backlog run."""
-    return _backlog(spark, folder, run_ts).ledger_after()
+    """The written release ledger after a backlog run."""
+    return _recorded(spark, folder, run_ts).ledger
 
 
 def run_digest(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,16 +392,35 @@ def top_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def pricing_as_of(spark: SparkSession, folder: str, until: str = "2025-07-01 00:00:00") -> DataFrame:
     """The pricing table after every unit landed by ``until``, in landing order."""
-    b = backlog(spark, folder, pending_only=False, until=until, order_by_landing=True, ledger_duplicates=False)
+    b = backlog(Landed(spark, folder), pending_only=False, until=until, order_by_landing=True, ledger_duplicates=False)
     return b.final
 
 
 def sync_release(spark: SparkSession, folder: str, file_code: str = "PFNAT25Z") -> DataFrame:
-    """Load one named release: parse, skip if seen, merge and report."""
-    from feeledger.plans.single import sync_one
+    """Load one named release into the stored tables and report its outcome."""
+    code = file_code.upper()
+    landed, store = open_store(narrowed(Landed(spark, folder), lambda units: units.where(F.col("file_code") == code)), run_folder(spark, "release"))
+    releases = Releases(landed)
+    outcomes = requests.serve(releases, store, requests.by_name(releases, code), DEFAULT_RUN_TS)
+    return requests.reported(outcomes).drop("request_id")
+
 
-    landed = narrowed(Landed(spark, folder), lambda units: units.where(F.col("file_code") == file_code.upper()))
-    return sync_one(Releases(landed), file_code, DEFAULT_RUN_TS)
+def serve_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each release that users asked for, in turn, and report what came of every request."""
+    landed = Landed(spark, folder)
+    asked = cat.resolve_releases(landed.sync_requests, _releases(spark, folder).catalog).drop("error")
+    queue = materialize(asked.select("request_id", "file_code", "source_file").join(landed.sync_requests.select("request_id", "requested_at"), "request_id"))
+    wanted = queue.select("file_code", "source_file").distinct()
+    landed, store = open_store(narrowed(landed, lambda units: units.join(wanted, ["file_code", "source_file"], "left_semi")), run_folder(spark, "requests"))
+    return requests.reported(requests.serve(Releases(landed), store, queue, DEFAULT_RUN_TS)).drop("source_file")
+
+
+def replay_checks(spark: SparkSession, folder: str, start: datetime = datetime(2023, 1, 4, tzinfo=UTC), days: int = 3) -> DataFrame:
+    """What each regular check did, had the table been built from nothing by one every few days."""
+    landed = Landed(spark, folder)
+    store = Store(spark, run_folder(spark, "checks"), empty_pricing(spark), landed.ledger.where(F.lit(False)))
+    checks.run_checks(Releases(landed), store, start, timedelta(days=days), DEFAULT_RUN_TS)
+    return checks.check_summary(store)
 
 
 def price_history(spark: SparkSession, folder: str) -> DataFrame:

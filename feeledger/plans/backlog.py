@@ -489,10 +489,9 @@ def narrowed(landed: Landed, keep: Callable[[DataFrame], DataFrame]) -> Landed:
     return out
 
 
-def backlog(spark: SparkSession, folder: str, **kw) -> Backlog:
+def backlog(landed: Landed, **kw) -> Backlog:
     """A run over the landed tables; units it would not load are never parsed."""
-    run = Backlog(Releases(Landed(spark, folder)), **kw)
-    landed = run.landed
+    run = Backlog(Releases(landed), **kw)
     if run.pending_only:
         landed = narrowed(landed, lambda units: units.join(run.settled_codes, "file_code", "left_anti"))
     if run.until is not None:
