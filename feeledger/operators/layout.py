@@ -1,15 +1,12 @@
 """Delimited-file layout: line numbering, delimiter, cells, header and bindings.
 
-Every landed file may use its own delimiter, preamble, header names and column
-order.  Instead of one reader per file, all files are handled in one job: the
-per-file decisions (delimiter, header row, field positions) are small tables
-with one row per file, and the per-line work joins to them.
-
-Line numbering is the one place where a whole file would naturally land in a
-single task (``row_number`` over the path).  ``dense_rank_within`` avoids that
-by numbering fixed-width buckets of the ordering key independently and adding
-per-bucket offsets, so a file holding a large share of all lines is still
-spread over many tasks.
+Every landed file may use its own delimiter, preamble, header names and column order.  All files are handled
+in one job: a first pass looks at the first lines of each file only and decides its layout, and the decisions, one
+row per file, are brought to the lines in a single pass over them.
+
+Line numbering is the one place where a whole file would naturally land in a single task (``row_number`` over the
+path).  Numbering fixed-width buckets of the ordering key apart from each other and adding the sizes of earlier
+buckets avoids that, so a file that holds a large share of all lines is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +26,10 @@ from feeledger.storage import materialize
 RANK_BUCKET = 1 << 16
 # Lines looked at when sniffing the delimiter, and rows searched for a header.
 SNIFF_LINES = 5
+# Up to so many files, their layouts (some 500 bytes each) are sent to every executor; beyond, they are joined by
+# path and one of so many parts of a file.
+BROADCAST_FILES = 100_000
+SPREAD = 64
 HEADER_SEARCH_ROWS = 20
 # Candidate delimiters in order of preference, with their regex escapes.
 DELIMITERS = [(",", ","), ("\t", "\\t"), ("|", "\\|")]
@@ -81,48 +82,82 @@ def dense_rank_within(
     )
 
 
-def number_lines(release_lines: DataFrame) -> DataFrame:
+FILE = ["path", "file_code", "source_file"]
+
+
+def line_buckets(release_lines: DataFrame) -> DataFrame:
+    """How many distinct lines each file has in each bucket of line numbers: ``FILE``, ``bucket``, ``n``, ``landed_at``.
+
+    Line numbers are marked in bitmaps where they are read, so the lines themselves are neither read nor moved.
+    """
+    marks = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")))
+    return release_lines.groupBy(*FILE, F.bitmap_bucket_number("line_no").alias("bucket")).agg(marks.alias("n"), F.max("landed_at").alias("landed_at"))
+
+
+def number_lines(release_lines: DataFrame, buckets: DataFrame | None = None) -> DataFrame:
     """Landed lines to ``(file_code, source_file, path, landed_at, row_ord, line)``.
 
-    Exact repeated rows (same path and line number) count once; ``row_ord`` is
-    the gap-free 0-based position of the line within its path.
+    Exact repeated rows (same path and line number) count once; ``row_ord`` is the gap-free 0-based position of the
+    line within its path.  The lines are moved once, by path and bucket.
     """
-    lines = release_lines.select("file_code", "source_file", "path", "landed_at", "line_no", "line")
-    return dense_rank_within(lines, ["path"], "line_no", "row_ord", distinct=True).select(
-        "file_code", "source_file", "path", "landed_at", "row_ord", "line"
-    )
+    buckets = line_buckets(release_lines) if buckets is None else buckets
+    earlier = Window.partitionBy("path").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = buckets.groupBy("path", "bucket").agg(F.sum("n").alias("n")).select("path", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    lines = release_lines.select(*FILE, "landed_at", "line_no", "line", F.bitmap_bucket_number("line_no").alias("bucket"))
+    lines = lines.repartition("path", "bucket").dropDuplicates(["path", "bucket", "line_no"])
+    within = F.row_number().over(Window.partitionBy("path", "bucket").orderBy("line_no")) - 1
+    return lines.withColumn("within", within).join(offsets, ["path", "bucket"]).select("file_code", "source_file", "path", "landed_at", (F.col("offset") + F.col("within")).cast("long").alias("row_ord"), "line")
+
+
+def files_of(buckets: DataFrame) -> DataFrame:
+    """One row per landed file: ``FILE``, ``landed_at`` and its number of ``lines``."""
+    return buckets.groupBy(*FILE).agg(F.max("landed_at").alias("landed_at"), F.sum("n").cast("long").alias("lines"))
+
+
+def first_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``files`` with ``head``, an array of each one's first ``HEADER_SEARCH_ROWS`` lines (``line_no``, ``line``).
+
+    Only low line numbers are read.  Numbers can have gaps, so the limit rises until no file lacks a line.
+    """
+    limit = 4 * HEADER_SEARCH_ROWS
+    while True:
+        near = lines.where(F.col("line_no") <= limit).groupBy("path").agg(F.array_sort(F.collect_set(F.struct("line_no", "line"))).alias("near"))
+        head = F.slice(F.coalesce("near", F.array().cast("array<struct<line_no:bigint,line:string>>")), 1, HEADER_SEARCH_ROWS).alias("head")
+        heads = materialize(files.join(near, "path", "left").select(*files.columns, head))
+        if heads.where(F.size("head") < F.least("lines", F.lit(HEADER_SEARCH_ROWS))).isEmpty():
+            return heads
+        limit = min(limit * 64, (1 << 63) - 1)
+
+
+def with_file(lines: DataFrame, per_file: DataFrame, few: bool) -> DataFrame:
+    """Bring one row per ``path`` to that file's lines, without moving all lines of a file to one task.
+
+    ``few``: there are no more than ``BROADCAST_FILES`` files.
+    """
+    if few:
+        return lines.join(F.broadcast(per_file), "path")
+    spread = per_file.select("*", F.explode(F.array(*map(F.lit, range(SPREAD)))).alias("_part"))
+    return lines.withColumn("_part", F.pmod(F.floor(F.col("row_ord") / RANK_BUCKET), F.lit(SPREAD)).cast("int")).join(spread, ["path", "_part"]).drop("_part")
 
 
 def _outside_quotes(line: Column) -> Column:
     return F.regexp_replace(line, '"[^"]*"', "")
 
 
-def sniff_delimiter(numbered: DataFrame) -> DataFrame:
-    """One row per path: ``path, file_code, delimiter``.
+def sniff_delimiter(head: Column) -> Column:
+    """The delimiter of a file from its first lines.
 
-    From the first ``SNIFF_LINES`` lines, a candidate qualifies when its count
-    outside quoted spans is positive and equal on every non-empty sample line.
-    The first qualifying candidate of comma, tab, pipe wins; comma otherwise.
+    From the first ``SNIFF_LINES`` lines, a candidate qualifies when its count outside quoted spans is positive and
+    equal on every non-empty sample line.  The first qualifying candidate of comma, tab, pipe wins; comma otherwise.
     """
-    sample = numbered.where(F.col("row_ord") < SNIFF_LINES).where(F.length("line") > 0)
-    bare = _outside_quotes(F.col("line"))
-    counts = [
-        (F.length(bare) - F.length(F.regexp_replace(bare, esc, ""))).alias(f"_c{i}")
-        for i, (_, esc) in enumerate(DELIMITERS)
-    ]
-    stats = sample.select("path", *counts).groupBy("path").agg(
-        *[
-            ((F.min(f"_c{i}") > 0) & (F.min(f"_c{i}") == F.max(f"_c{i}"))).alias(f"_q{i}")
-            for i in range(len(DELIMITERS))
-        ]
-    )
+    sample = F.filter(F.transform(F.slice(head, 1, SNIFF_LINES), lambda x: x["line"]), lambda line: F.length(line) > 0)
+    bare = F.transform(sample, _outside_quotes)
+    counted = lambda escaped: F.transform(bare, lambda line: F.length(line) - F.length(F.regexp_replace(line, escaped, "")))
     choice = F.lit(",")
-    for i, (d, _) in reversed(list(enumerate(DELIMITERS))):
-        choice = F.when(F.col(f"_q{i}"), F.lit(d)).otherwise(choice)
-    files = numbered.select("path", "file_code").distinct()
-    return files.join(stats, "path", "left").select(
-        "path", "file_code", F.coalesce(choice, F.lit(",")).alias("delimiter")
-    )
+    for delimiter, escaped in reversed(DELIMITERS):
+        counts = counted(escaped)
+        choice = F.when((F.array_min(counts) > 0) & (F.array_min(counts) == F.array_max(counts)), F.lit(delimiter)).otherwise(choice)
+    return choice
 
 
 def _split_with(line: Column, esc: str) -> Column:
@@ -149,23 +184,15 @@ def split_cells(line: Column, delimiter: Column) -> Column:
     empty cell; cells are not trimmed.
     """
     tokens = F.lit(None).cast("array<string>")
+    plain = tokens
     for d, esc in reversed(DELIMITERS):
-        tokens = F.when(delimiter == F.lit(d), _split_with(line, esc)).otherwise(tokens)
-    return F.when(line == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.transform(tokens, _unquote)
-    )
-
-
-def scan_delimited(numbered: DataFrame, delimiters: DataFrame) -> DataFrame:
-    """Ordered rows of cells: ``file_code, source_file, path, row_ord, cells``."""
-    return numbered.join(delimiters.select("path", "delimiter"), "path").select(
-        "file_code",
-        "source_file",
-        "path",
-        "landed_at",
-        "row_ord",
-        "delimiter",
-        split_cells(F.col("line"), F.col("delimiter")).alias("cells"),
+        chosen = delimiter == F.lit(d)
+        tokens = F.when(chosen, _split_with(line, esc)).otherwise(tokens)
+        plain = F.when(chosen, F.split(line, esc)).otherwise(plain)
+    return (
+        F.when(line == F.lit(""), F.array().cast("array<string>"))
+        .when(F.contains(line, F.lit('"')), F.transform(tokens, _unquote))
+        .otherwise(plain)
     )
 
 
@@ -179,113 +206,56 @@ class Layout:
 
     aliases: DataFrame
 
-    @cached_property
-    def fields(self) -> DataFrame:
-        """``source_file, field, fallback_position`` (one row per field)."""
-        return self.aliases.groupBy("source_file", "field").agg(
-            F.max("fallback_position").alias("fallback_position")
+    @property
+    def vocabulary(self) -> DataFrame:
+        """One row per source: ``fields`` (name, aliases and fallback position) and the aliases of the code field."""
+        fields = self.aliases.groupBy("source_file", "field").agg(
+            F.collect_set("alias").alias("aliases"), F.max("fallback_position").cast("int").alias("fallback"), F.bool_or("required").alias("required")
         )
-
-    @cached_property
-    def code_aliases(self) -> DataFrame:
-        """``source_file, code_aliases ARRAY`` from the required field."""
-        return (
-            self.aliases.where(F.col("required"))
-            .groupBy("source_file")
-            .agg(F.collect_set("alias").alias("code_aliases"))
+        return fields.groupBy("source_file").agg(
+            F.array_sort(F.collect_list(F.struct("field", "aliases", "fallback"))).alias("fields"),
+            F.flatten(F.collect_list(F.when(F.col("required"), F.col("aliases")))).alias("code_aliases"),
         )
 
 
-def detect_header(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Header row per path, found among the first ``HEADER_SEARCH_ROWS`` rows.
+def file_layouts(heads: DataFrame, layout: Layout) -> DataFrame:
+    """The whole layout of each file in one row, from its first lines.
 
-    Returns ``path, source_file, header_row, data_start``; ``header_row`` is
-    NULL and ``data_start`` 0 when no row holds an alias of the code field.
+    * ``delimiter``;
+    * ``header_row``, the first of these lines that holds an alias of the code field, or NULL, with its normalized
+      ``names``; the data start at ``data_start``, after the line numbered ``header_line``;
+    * ``binds``, every field of the source with its ``position``: the leftmost column whose name is one of its aliases.
+      A file without a header takes the configured positions (not NULL and at least 0) instead; the two are never
+      mixed field by field.  An unbound field has position NULL.
     """
-    head = (
-        rows.where(F.col("row_ord") < HEADER_SEARCH_ROWS)
-        .join(F.broadcast(layout.code_aliases), "source_file")
-        .where(F.arrays_overlap(normalized_cells(F.col("cells")), F.col("code_aliases")))
-        .groupBy("path")
-        .agg(F.min("row_ord").alias("header_row"))
-    )
-    files = rows.select("path", "source_file").distinct()
-    return files.join(head, "path", "left").select(
-        "path",
-        "source_file",
+    known = heads.join(F.broadcast(layout.vocabulary), "source_file").withColumn("delimiter", sniff_delimiter(F.col("head")))
+    cells = F.transform("head", lambda x: normalized_cells(split_cells(x["line"], F.col("delimiter"))))
+    known = known.withColumn("cells", cells)
+    found = F.array_position(F.transform("cells", lambda c: F.arrays_overlap(c, F.col("code_aliases"))), True)
+    known = known.withColumn("header_row", F.when(found > 0, found - 1)).withColumn("names", F.get("cells", F.col("header_row").cast("int")))
+    leftmost = lambda f: F.array_min(F.filter(F.transform("names", lambda name, i: F.when(F.array_contains(f["aliases"], name), i)), lambda i: i.isNotNull()))
+    position = lambda f: F.when(F.col("header_row").isNotNull(), leftmost(f)).when(f["fallback"] >= 0, f["fallback"])
+    return known.select(
+        *FILE,
+        "lines",
+        "delimiter",
         "header_row",
+        "names",
         F.coalesce(F.col("header_row") + 1, F.lit(0)).cast("long").alias("data_start"),
+        F.get("head", F.col("header_row").cast("int"))["line_no"].alias("header_line"),
+        F.transform("fields", lambda f: F.struct(f["field"].alias("field"), position(f).cast("int").alias("position"))).alias("binds"),
     )
 
 
-def header_names(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """``path, header_row, names``: the normalized cells of each header row."""
-    return rows.join(
-        headers.where(F.col("header_row").isNotNull()).select("path", "header_row"),
-        (rows.path == headers.path) & (rows.row_ord == headers.header_row),
-        "left_semi",
-    ).select("path", F.col("row_ord").alias("header_row"), normalized_cells(F.col("cells")).alias("names"))
-
-
-def bind_columns(names: DataFrame, rows_source: DataFrame, layout: Layout) -> DataFrame:
-    """Leftmost header position of each field: ``path, field, position``."""
-    cells = names.join(rows_source, "path").select(
-        "path", "source_file", F.posexplode("names").alias("position", "alias")
-    )
-    return (
-        cells.join(F.broadcast(layout.aliases.select("source_file", "field", "alias")), ["source_file", "alias"])
-        .groupBy("path", "field")
-        .agg(F.min("position").cast("int").alias("position"))
-    )
-
-
-def positional_fallback(headers: DataFrame, header_bindings: DataFrame, layout: Layout) -> DataFrame:
-    """Final bindings: header matches, or the whole configured fallback.
-
-    A file without a header takes every configured position (not NULL and at
-    least 0) of its source; the two are never mixed field by field.
-    """
-    from_header = header_bindings.select("path", "field", "position", F.lit("header").alias("origin"))
-    headerless = headers.where(F.col("header_row").isNull()).select("path", "source_file")
-    fallback = (
-        headerless.join(
-            F.broadcast(layout.fields.where(F.col("fallback_position") >= 0)), "source_file"
-        ).select(
-            "path",
-            "field",
-            F.col("fallback_position").cast("int").alias("position"),
-            F.lit("fallback").alias("origin"),
-        )
-    )
-    return from_header.unionByName(fallback)
-
-
-def file_bindings(files: DataFrame, bindings: DataFrame, layout: Layout) -> DataFrame:
-    """Per path, every field of its source with its position (NULL if unbound).
-
-    Returns ``path, source_file, data_start, binds ARRAY<STRUCT<field, position>>``.
-    """
-    all_fields = files.select("path", "source_file", "data_start").join(
-        F.broadcast(layout.fields.select("source_file", "field")), "source_file"
-    )
-    return (
-        all_fields.join(bindings.select("path", "field", "position"), ["path", "field"], "left")
-        .groupBy("path", "source_file", "data_start")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("field", "position"))).alias("binds")
-        )
-    )
-
-
-def data_rows(rows: DataFrame, per_file: DataFrame) -> DataFrame:
-    """Rows at or after each file's data start, with their field values.
+def data_rows(lines: DataFrame, per_file: DataFrame, few: bool) -> DataFrame:
+    """Lines at or after each file's data start, with their cells and field values, and ``year`` if the files have one.
 
     ``values`` maps every field of the source to its stripped cell; an unbound
     field or a position beyond the row gives ``''``.
     """
-    joined = rows.join(per_file.drop("source_file"), "path").where(
-        F.col("row_ord") >= F.col("data_start")
-    )
+    year = [c for c in per_file.columns if c == "year"]
+    joined = with_file(lines, per_file.select("path", "delimiter", "data_start", "binds", *year), few).where(F.col("row_ord") >= F.col("data_start"))
+    joined = joined.withColumn("cells", split_cells(F.col("line"), F.col("delimiter")))
     values = F.map_from_entries(
         F.transform(
             F.col("binds"),
@@ -305,6 +275,7 @@ def data_rows(rows: DataFrame, per_file: DataFrame) -> DataFrame:
         "cells",
         values.alias("values"),
         (~F.exists("cells", lambda c: ~is_blank(c))).alias("is_blank_row"),
+        *year,
     )
 
 
@@ -315,47 +286,64 @@ def valid_rows(data: DataFrame) -> DataFrame:
 
 @dataclass
 class ParsedLines:
-    """All layout decisions for a set of numbered landed lines.
+    """Landed lines of many files and the layout of each.
 
-    ``numbered`` has ``file_code, source_file, path, landed_at, row_ord, line``
-    (from ``number_lines`` or from unpacked archives).
+    ``numbered`` has ``file_code, source_file, path, landed_at, row_ord, line`` (from ``number_lines`` or from unpacked
+    archives).  ``lines`` are the same with their ``line_no``, not numbered yet, for looking at some files only, and
+    ``files`` has a row for each; both are taken from the numbered lines unless given.  The layouts are stored;
+    whatever holds a row per line is worked out in one pass where it is used.
     """
 
     numbered: DataFrame
     layout: Layout
+    lines: DataFrame | None = None
+    files: DataFrame | None = None
 
-    @cached_property
-    def delimiters(self) -> DataFrame:
-        return sniff_delimiter(self.numbered)
+    def __post_init__(self) -> None:
+        if self.lines is None:
+            self.lines = self.numbered.withColumn("line_no", F.col("row_ord"))
+        if self.files is None:
+            self.files = materialize(self.numbered.groupBy(*FILE).agg(F.max("landed_at").alias("landed_at"), F.count("*").alias("lines")))
 
     @cached_property
-    def rows(self) -> DataFrame:
-        return materialize(scan_delimited(self.numbered, self.delimiters))
+    def few(self) -> bool:
+        return self.files.count() <= BROADCAST_FILES
 
     @cached_property
+    def per_file(self) -> DataFrame:
+        return materialize(file_layouts(first_lines(self.lines, self.files), self.layout))
+
+    @property
+    def delimiters(self) -> DataFrame:
+        return self.per_file.select("path", "file_code", "delimiter")
+
+    @property
     def headers(self) -> DataFrame:
-        return detect_header(self.rows, self.layout)
+        return self.per_file.select("path", "source_file", "header_row", "data_start")
 
-    @cached_property
+    @property
     def names(self) -> DataFrame:
-        return header_names(self.rows, self.headers)
+        return self.per_file.where(F.col("header_row").isNotNull()).select("path", "header_row", "names")
 
-    @cached_property
-    def header_bindings(self) -> DataFrame:
-        return bind_columns(self.names, self.headers.select("path", "source_file"), self.layout)
-
-    @cached_property
+    @property
     def bindings(self) -> DataFrame:
-        return positional_fallback(self.headers, self.header_bindings, self.layout)
+        """Bound fields: ``path, field, position`` and whether the ``origin`` is the header or the fallback."""
+        origin = F.when(F.col("header_row").isNull(), "fallback").otherwise("header").alias("origin")
+        return self.per_file.select("path", F.inline("binds"), origin).where(F.col("position").isNotNull())
 
-    @cached_property
-    def per_file(self) -> DataFrame:
-        return file_bindings(self.headers, self.bindings, self.layout)
+    @property
+    def header_bindings(self) -> DataFrame:
+        return self.bindings.where("origin = 'header'").drop("origin")
 
-    @cached_property
+    @property
+    def rows(self) -> DataFrame:
+        """Every line split into cells."""
+        return with_file(self.numbered, self.delimiters.select("path", "delimiter"), self.few).withColumn("cells", split_cells(F.col("line"), F.col("delimiter"))).drop("line")
+
+    @property
     def data(self) -> DataFrame:
-        return materialize(data_rows(self.rows, self.per_file))
+        return data_rows(self.numbered, self.per_file, self.few)
 
-    @cached_property
+    @property
     def valid(self) -> DataFrame:
         return valid_rows(self.data)

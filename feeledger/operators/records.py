@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.text import clean_date, clean_price, is_blank, year_from_code
-from feeledger.operators.layout import Layout, ParsedLines
-from feeledger.schema import KEYED_COLUMNS, MAIN_PRICE_FIELD, PRICE_SQL, STANDARD_COLUMNS
-from feeledger.storage import materialize
+from feeledger.operators.layout import ParsedLines, data_rows, valid_rows
+from feeledger.schema import CODE_FIELD, KEYED_COLUMNS, MAIN_PRICE_FIELD, PRICE_SQL, STANDARD_COLUMNS
+from feeledger.storage import materialize, run_folder
 
 NATIONAL = "NA"
+#: Issues of rows that are records all the same.
+RECORD = ("none", "bad_price")
 
 
 def field(name: str) -> Column:
@@ -117,21 +119,23 @@ def union_sources(clfs_std: DataFrame, mpfs_std: DataFrame) -> DataFrame:
     )
 
 
-def release_year(numbered: DataFrame, mpfs: DataFrame, catalog: DataFrame) -> DataFrame:
+def listed_years(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The landed releases, one row each, with their ``listing_year``."""
+    listed = catalog.select("file_code", "source_file", F.col("calendar_year").alias("listing_year"))
+    return files.select("file_code", "source_file").distinct().join(listed, ["file_code", "source_file"], "left")
+
+
+def release_year(listed: DataFrame, mpfs: DataFrame) -> DataFrame:
     """The one pricing year of each landed release: ``file_code, source_file, year, error``.
 
     Lab: the listing year, else 2000 plus the code's two leading digits.
     Physician: the listing year, else the first record's year, else 2000 plus
-    the first two consecutive digits of the code.
+    the first two consecutive digits of the code.  ``mpfs`` needs the records of unlisted releases only.
     """
-    releases = numbered.select("file_code", "source_file").distinct()
-    listed = catalog.select("file_code", "source_file", F.col("calendar_year").alias("listing_year"))
     first_record = mpfs.groupBy("file_code").agg(
         F.min_by("year", F.struct("path", "row_ord")).alias("first_year")
     ).withColumn("source_file", F.lit("MPFS"))
-    j = releases.join(listed, ["file_code", "source_file"], "left").join(
-        first_record, ["file_code", "source_file"], "left"
-    )
+    j = listed.join(first_record, ["file_code", "source_file"], "left")
     year = F.when(
         F.col("source_file") == "CLFS",
         F.coalesce(F.col("listing_year"), year_from_code(F.col("file_code"), anywhere=False)),
@@ -148,116 +152,122 @@ def release_year(numbered: DataFrame, mpfs: DataFrame, catalog: DataFrame) -> Da
     )
 
 
-def complete_keys(union: DataFrame, years: DataFrame) -> DataFrame:
-    """Blank carrier and locality become 'NA'; every row gets its release's year."""
-    y = years.where(F.col("year").isNotNull()).select(
-        "file_code", "source_file", F.col("year").alias("procedure_fee_year")
+def standard_rows(data: DataFrame) -> DataFrame:
+    """Data rows of both sources in standard columns with their release's ``year``, each with what is wrong with it.
+
+    ``issue`` is 'blank' or 'empty_code' for rows that are no records, 'bad_price' for records whose main price
+    cannot be read, and 'none' for all others.  ``raw`` is the row's text where there is an issue.
+    """
+    lab = F.col("source_file") == "CLFS"
+    by_source = lambda clfs, mpfs: F.when(lab, clfs).otherwise(mpfs)
+    main = by_source(field(MAIN_PRICE_FIELD["CLFS"]), field(MAIN_PRICE_FIELD["MPFS"]))
+    facility = clean_price(field("facility_price"))
+    place = lambda name: by_source(F.lit(NATIONAL), F.nullif(field(name), F.lit("")))
+    issue = (
+        F.when(F.col("is_blank_row"), "blank")
+        .when(field(CODE_FIELD) == "", "empty_code")
+        .when((main != "") & clean_price(main).isNull(), "bad_price")
+        .otherwise("none")
     )
-    filled = {
-        c: F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(NATIONAL)).alias(c)
-        for c in ("mdcr_carrier_id", "mdcr_fee_schd_id")
+    values = {
+        "procedure_code": F.upper(field(CODE_FIELD)),
+        "mdcr_carrier_id": place("carrier_id"),
+        "mdcr_fee_schd_id": place("locality"),
+        "pcd_modifier": F.upper(field("modifier")),
+        "fee_schd_price": clean_price(main),
+        "pos_fee_schd_price": F.when(~lab & (facility != F.lit(0).cast(PRICE_SQL)), facility),
+        "fee_schd_type_code": by_source(field("indicator"), field("status_code")),
     }
-    return union.join(y, ["file_code", "source_file"]).select(
-        *[filled.get(c, F.col(c)) for c in KEYED_COLUMNS]
+    tagged = data.withColumn("issue", issue)
+    return tagged.select(
+        *[values.get(c, F.col(c)).alias(c) for c in STANDARD_COLUMNS],
+        "issue",
+        F.when(F.col("issue") != "none", F.expr("array_join(cells, delimiter)")).alias("raw"),
+        "year",
     )
 
 
-def path_errors(numbered: DataFrame, valid: DataFrame, years: DataFrame) -> DataFrame:
-    """Files that fail as a whole: ``path, file_code, source_file, error``.
-
-    'empty' when no line has non-blank text, else 'no_valid_rows' when no row
-    is valid, else 'no_year' when the release has no year.
-    """
-    files = numbered.groupBy("path", "file_code", "source_file").agg(
-        F.bool_or(~is_blank(F.col("line"))).alias("has_text")
-    )
-    kept = valid.select("path").distinct().withColumn("has_valid", F.lit(True))
-    j = files.join(kept, "path", "left").join(
-        years.select("file_code", "source_file", F.col("year")), ["file_code", "source_file"], "left"
-    )
-    error = (
-        F.when(~F.col("has_text"), "empty")
-        .when(F.col("has_valid").isNull(), "no_valid_rows")
-        .when(F.col("year").isNull(), "no_year")
-    )
-    return j.select("path", "file_code", "source_file", error.alias("error")).where(
-        F.col("error").isNotNull()
-    )
+def complete_keys(rows: DataFrame) -> DataFrame:
+    """Standard rows with their release's ``year``: blank carrier and locality become 'NA'; without a year there is no key."""
+    filled = {
+        c: F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(NATIONAL)).alias(c)
+        for c in ("mdcr_carrier_id", "mdcr_fee_schd_id")
+    }
+    keyed = rows.where(F.col("year").isNotNull()).withColumn("procedure_fee_year", F.col("year"))
+    return keyed.select(*[filled.get(c, F.col(c)) for c in KEYED_COLUMNS])
 
 
 @dataclass
 class ReleaseParse:
     """Every parse stage for one set of numbered lines.
 
-    ``catalog`` supplies listing years; ``numbered`` holds
-    ``file_code, source_file, path, landed_at, row_ord, line``.
+    ``catalog`` supplies listing years; ``lines`` holds the files' layouts.  The lines are read by one pass, which
+    writes ``table``: all data rows in standard columns, partitioned by issue and year.  Records, rejected rows,
+    fingerprints and failing files are read from there.
     """
 
-    numbered: DataFrame
-    aliases: DataFrame
+    lines: ParsedLines
     catalog: DataFrame
 
-    @cached_property
-    def lines(self) -> ParsedLines:
-        return ParsedLines(self.numbered, Layout(self.aliases))
-
-    @cached_property
+    @property
     def clfs(self) -> DataFrame:
         return clfs_records(self.lines.valid)
 
-    @cached_property
+    @property
     def mpfs(self) -> DataFrame:
         return mpfs_records(self.lines.valid, self.catalog)
 
-    @cached_property
-    def union(self) -> DataFrame:
-        return materialize(union_sources(standardize_clfs(self.clfs), standardize_mpfs(self.mpfs)))
-
     @cached_property
     def years(self) -> DataFrame:
-        return materialize(release_year(self.numbered, self.mpfs, self.catalog))
+        """The year of each release.  Only physician releases that no page lists are read for it."""
+        lines = self.lines
+        listed = materialize(listed_years(lines.files, self.catalog))
+        unlisted = listed.where("source_file = 'MPFS' AND listing_year IS NULL").select("file_code", "source_file")
+        # Their lines keep the numbers they landed with, which order them as well.
+        after_header = F.coalesce(F.col("header_line") + 1, F.lit(-(1 << 63)))
+        layouts = lines.per_file.join(unlisted, ["file_code", "source_file"], "left_semi").withColumn("data_start", after_header)
+        first = mpfs_records(valid_rows(data_rows(lines.lines.withColumn("row_ord", F.col("line_no")), layouts, lines.few)), self.catalog)
+        return materialize(release_year(listed, first))
 
     @cached_property
-    def completed(self) -> DataFrame:
-        return complete_keys(self.union, self.years)
-
-    @cached_property
-    def errors(self) -> DataFrame:
-        return materialize(path_errors(self.numbered, self.lines.valid, self.years))
+    def table(self) -> DataFrame:
+        lines = self.lines
+        layouts = lines.per_file.join(self.years.drop("error"), ["file_code", "source_file"])
+        rows = standard_rows(data_rows(lines.numbered, layouts, lines.few))
+        target = run_folder(rows.sparkSession, "records")
+        rows.write.partitionBy("issue", "year").parquet(target)
+        return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+    @property
+    def union(self) -> DataFrame:
+        """Records of both schedules in standard columns, before their keys are completed."""
+        return self.table.where(F.col("issue").isin(*RECORD)).select(*STANDARD_COLUMNS)
 
-    @cached_property
+    @property
     def records(self) -> DataFrame:
-        """Standard records of every file that does not fail as a whole."""
-        return self.completed.join(self.errors.select("path"), "path", "left_anti").select(
-            *KEYED_COLUMNS
-        )
+        """Keyed standard records.  A file that fails as a whole has none."""
+        return complete_keys(self.table.where(F.col("issue").isin(*RECORD)))
 
     @cached_property
+    def errors(self) -> DataFrame:
+        """Files that fail as a whole: ``path, file_code, source_file, error``.
+
+        'empty' when no line has non-blank text, else 'no_valid_rows' when no row is valid, else 'no_year' when the
+        release has no year.
+        """
+        kept = self.union.select("path").distinct()
+        files = self.lines.files.join(self.years.select("file_code", "source_file", "year"), ["file_code", "source_file"], "left")
+        bare = materialize(files.join(kept, "path", "left_anti"))
+        text = self.lines.lines.join(bare.select("path"), "path", "left_semi").where(~is_blank(F.col("line"))).select("path", F.lit(True).alias("has_text")).distinct()
+        failed = bare.join(text, "path", "left").withColumn("error", F.when(F.col("has_text"), "no_valid_rows").otherwise("empty"))
+        undated = files.where("year IS NULL").join(kept, "path", "left_semi").withColumn("error", F.lit("no_year"))
+        return materialize(failed.unionByName(undated, allowMissingColumns=True).select("path", "file_code", "source_file", "error"))
+
+    @property
     def units(self) -> DataFrame:
         """One row per file: ``path, file_code, source_file, landed_at``."""
-        return self.numbered.groupBy("path", "file_code", "source_file").agg(
-            F.max("landed_at").alias("landed_at")
-        )
+        return self.lines.files.select("path", "file_code", "source_file", "landed_at")
 
     def rejected(self) -> DataFrame:
         """Data rows that do not become records, and kept rows with bad prices."""
-        data = self.lines.data
-        code_empty = field("hcpcs_code") == ""
-        dropped = data.where(F.col("is_blank_row") | code_empty).select(
-            "file_code",
-            "path",
-            "row_ord",
-            F.when(F.col("is_blank_row"), "blank").otherwise("empty_code").alias("reason"),
-            F.expr("array_join(cells, delimiter)").alias("raw"),
-        )
-        main = F.when(F.col("source_file") == "CLFS", field(MAIN_PRICE_FIELD["CLFS"])).otherwise(
-            field(MAIN_PRICE_FIELD["MPFS"])
-        )
-        bad = self.lines.valid.where((main != "") & clean_price(main).isNull()).select(
-            "file_code",
-            "path",
-            "row_ord",
-            F.lit("bad_price").alias("reason"),
-            F.expr("array_join(cells, delimiter)").alias("raw"),
-        )
-        return dropped.unionByName(bad)
+        return self.table.where("issue <> 'none'").select("file_code", "path", "row_ord", F.col("issue").alias("reason"), "raw")

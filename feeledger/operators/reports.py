@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.operators.merge import payload
+from feeledger.operators.records import RECORD
 from feeledger.schema import KEY, PRICING_COLUMNS
 
 NATIONAL = "NA"
@@ -368,20 +369,14 @@ def stated_count_check(catalog: DataFrame, records: DataFrame, units: DataFrame)
 def layout_profile(parse) -> DataFrame:
     """Per landed file: delimiter, header, binding origin and row counts."""
     lines = parse.lines
-    files = parse.numbered.groupBy("path", "file_code", "source_file").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines")
-    )
     origin = lines.bindings.groupBy("path").agg(
         F.first("origin").alias("origin"), F.count(F.lit(1)).cast("int").alias("bound_fields")
     )
-    data_rows = lines.data.groupBy("path").agg(F.count(F.lit(1)).cast("bigint").alias("data_rows"))
-    valid = lines.valid.groupBy("path").agg(F.count(F.lit(1)).cast("bigint").alias("valid_rows"))
+    is_record = F.col("issue").isin(*RECORD)
+    counts = parse.table.groupBy("path").agg(F.count(F.lit(1)).cast("bigint").alias("data_rows"), F.count_if(is_record).cast("bigint").alias("valid_rows"))
     j = (
-        files.join(lines.delimiters.select("path", "delimiter"), "path", "left")
-        .join(lines.headers.select("path", "header_row", "data_start"), "path", "left")
-        .join(origin, "path", "left")
-        .join(data_rows, "path", "left")
-        .join(valid, "path", "left")
+        lines.per_file.join(origin, "path", "left")
+        .join(counts, "path", "left")
     )
     no_header = F.col("header_row").isNull()
     return j.select(

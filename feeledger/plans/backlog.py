@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from feeledger.operators import catalog as cat
 from feeledger.operators.archives import ArchiveSet
 from feeledger.operators.hashing import content_hash, release_order
-from feeledger.operators.layout import number_lines
+from feeledger.operators.layout import Layout, ParsedLines, files_of, line_buckets, number_lines
 from feeledger.operators.merge import (
     CHUNK_ROWS,
     PAYLOAD_TYPE,
@@ -217,8 +217,9 @@ class Releases:
 
     @cached_property
     def text(self) -> ReleaseParse:
-        numbered = materialize(number_lines(self.landed.release_lines))
-        return ReleaseParse(numbered, self.landed.column_aliases, self.catalog)
+        lines = self.landed.release_lines
+        buckets = materialize(line_buckets(lines))
+        return ReleaseParse(ParsedLines(number_lines(lines, buckets), Layout(self.landed.column_aliases), lines, files_of(buckets)), self.catalog)
 
     @cached_property
     def archive_set(self) -> ArchiveSet:
@@ -227,7 +228,7 @@ class Releases:
     @cached_property
     def archive(self) -> ReleaseParse:
         lines = self.archive_set.lines.select("file_code", "source_file", "path", "landed_at", "row_ord", "line")
-        return ReleaseParse(materialize(lines), self.landed.column_aliases, self.catalog)
+        return ReleaseParse(ParsedLines(materialize(lines), Layout(self.landed.column_aliases)), self.catalog)
 
     @cached_property
     def records(self) -> DataFrame:
@@ -241,9 +242,10 @@ class Releases:
 
     @cached_property
     def years(self) -> DataFrame:
-        return self.text.years.unionByName(self.archive.years).groupBy("file_code", "source_file").agg(
-            F.first("year", ignorenulls=True).alias("year")
-        )
+        # Where a text file and an archive of one release give different years, the text file counts.
+        ranked = self.text.years.withColumn("rank", F.lit(0)).unionByName(self.archive.years.withColumn("rank", F.lit(1)))
+        known = F.when(F.col("year").isNotNull(), F.col("rank"))
+        return ranked.groupBy("file_code", "source_file").agg(F.min_by("year", known).alias("year"))
 
     @cached_property
     def errors(self) -> DataFrame:
@@ -261,7 +263,7 @@ class Releases:
             F.lit(None).cast("string").alias("path"),
             "error",
         )
-        chosen = self.archive_set.lines.select("archive_id", "path").distinct()
+        chosen = self.archive.units.select("path", F.substring_index("path", ":", 1).cast("long").alias("archive_id"))
         arch_text = self.archive.errors.join(chosen, "path").select(
             "file_code",
             "source_file",
@@ -273,7 +275,7 @@ class Releases:
         # A chosen member that is empty or cannot be decompressed gives no line at all.
         silent = (
             self.archive_set.chosen.select("archive_id", "file_code", "source_file")
-            .join(self.archive_set.lines.select("archive_id").distinct(), "archive_id", "left_anti")
+            .join(chosen.select("archive_id"), "archive_id", "left_anti")
             .join(self.archive_set.archive_errors().select("archive_id"), "archive_id", "left_anti")
             .select(
                 "file_code",
