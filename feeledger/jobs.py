@@ -344,9 +344,8 @@ def run_backlog(landed: Landed, out_root: str, run_ts: str = DEFAULT_RUN_TS) ->
     """Run a whole check and record it under ``out_root``; the next one there continues from its tables."""
     landed, store = open_store(landed, out_root)
     run = backlog(landed, run_ts=run_ts)
-    outcomes = materialize(run.outcomes)
-    if not outcomes.isEmpty():
-        store.record(run.final, run.change_log(), outcomes, run.ledger_after())
+    if not run.outcomes.isEmpty():
+        store.record(run.final, run.change_log(), run.outcomes, run.ledger_after())
     return store
 
 

@@ -412,7 +412,7 @@ class Backlog:
         out = applied.unionByName(err_rows)
         if self.pending_only:
             out = out.unionByName(self.unavailable_rows(out))
-        return out
+        return materialize(out)
 
     def unavailable_rows(self, landed_outcomes: DataFrame) -> DataFrame:
         """Pending catalog releases with no landed unit whose fetches say unavailable."""
