@@ -65,3 +65,11 @@ def test_numbering_dedups_copies_and_is_gap_free(spark, data_dir):
     lines = number_lines(frame(spark, data_dir, "release_lines", rows))
     got = sorted((r["row_ord"], r["line"]) for r in lines.collect())
     assert got == [(0, "l3"), (1, "l5"), (2, "l7"), (3, "l100"), (4, "l70000")]
+
+
+def test_each_line_is_split_once(spark, data_dir):
+    parsed = _parsed(spark, data_dir, {"lab": ("CLFS", ["HCPCS,MOD,PRICE", "80053, 26 ,14.24"])})
+    assert [r["values"]["modifier"] for r in parsed.valid.collect()] == ["26"]
+    plan = parsed.valid._jdf.queryExecution().optimizedPlan().toString()
+    # One pattern for each of three delimiters.
+    assert plan.count("regexp_extract_all(") == 3
