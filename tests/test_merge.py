@@ -115,3 +115,10 @@ def test_ordered_fold_equals_release_by_release(spark, seed):
         if total:
             assert got_counts[seq] == (new, updated, unchanged, total), seq
     assert final.groupBy(*KEY).count().where(F.col("count") > 1).count() == 0
+
+
+def test_rows_of_a_key_are_not_collected(spark):
+    rows = [("f", "f", i) + _key("k") + (B if i == 700 else A) for i in range(1000)]
+    merged = merge_each(spark.createDataFrame(rows, RECORD_SCHEMA), spark.createDataFrame([_key("k") + A], PRICING_SCHEMA), chunk_rows=300)
+    assert [(tuple(r["winner"]), r["unchanged"], r["n"]) for r in merged.collect()] == [(B, 700, 1000)]
+    assert "collect_list" not in merged._jdf.queryExecution().optimizedPlan().toString()
