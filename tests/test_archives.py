@@ -4,8 +4,12 @@ import datetime as dt
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from feeledger.operators.archives import ArchiveSet
-from helpers import frame
+from feeledger.plans import backlog
+from feeledger.sources.archives import member_lines
+from helpers import frame, landed
 
 T = dt.datetime(2025, 1, 1)
 
@@ -66,6 +70,27 @@ def test_lines_of_chosen_member(spark, data_dir):
     assert s.lines.first()["path"] == "0:/d.csv"
 
 
+def test_archives_of_one_file_are_unpacked_by_a_task_each(spark, data_dir):
+    s = _set(spark, data_dir, [(f"25CLABQ{i}", "CLFS", _zip({"d.csv": b"HCPCS,PRICE\n80053,1\n"})) for i in range(6)])
+    s.archives = s.archives.coalesce(1)
+    tasks = member_lines(s.archives, s.chosen).select("archive_id", F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() == tasks.select("task").distinct().count() == 6
+
+
+def test_lines_of_one_archive_are_parsed_by_many_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(backlog, "RANK_BUCKET", 10)
+    body = "HCPCS,Price\n" + "".join(f"{80000 + i},1\n" for i in range(500))
+    tables = landed(spark, data_dir, release_archives=[(1, "25CLABQ1", "CLFS", T, _zip({"d.csv": body.encode()}))])
+    # So few lines would be put together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lines = backlog.Releases(tables).archive.lines.numbered
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert lines.count() == 501
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_member_text_splits_like_universal_newlines():
     from feeledger.sources.archives import iter_lines
 
