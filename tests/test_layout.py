@@ -73,3 +73,11 @@ def test_each_line_is_split_once(spark, data_dir):
     plan = parsed.valid._jdf.queryExecution().optimizedPlan().toString()
     # One pattern for each of three delimiters.
     assert plan.count("regexp_extract_all(") == 3
+
+
+def test_repeated_lines_are_left_out_while_numbering(spark):
+    rows = [("A", "CLFS", "a.csv", None, n, f"line {n}") for n in (70_000, 3, 3, 9, 70_000, 3)]
+    numbered = number_lines(spark.createDataFrame(rows, "file_code string, source_file string, path string, landed_at timestamp, line_no long, line string"))
+    assert sorted((r["row_ord"], r["line"]) for r in numbered.collect()) == [(0, "line 3"), (1, "line 9"), (2, "line 70000")]
+    # Grouping whole lines to drop repeats costs as much as parsing them.
+    assert "first(line" not in numbered._jdf.queryExecution().toString()

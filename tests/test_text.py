@@ -47,6 +47,8 @@ def test_clean_date_cases(spark):
 def test_strip_and_normalize(spark):
     out = _one(spark, [" a\t", "　b\x1c", "\xa0c "], strip)
     assert out == {" a\t": "a", "　b\x1c": "b", "\xa0c ": "c"}
+    edges = {"a": "a", "é": "é", "": "", " ": "", "a b": "a b", "a\x85": "a", "\u2003é": "é", "!a~\n": "!a~", "\x7f ": "\x7f", None: None}
+    assert _one(spark, list(edges), strip) == edges
     names = _one(spark, ["HCPCS Code", "Non-Facility Price", "Mod_1", "Année"], normalize_name)
     assert names == {"HCPCS Code": "hcpcscode", "Non-Facility Price": "nonfacilityprice", "Mod_1": "mod1", "Année": "anne"}
     twice = _one(spark, list(names.values()), normalize_name)
