@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feeledger.operators.layout import Layout, ParsedLines, number_lines, split_cells
+from feeledger.operators.records import standard_rows
 from helpers import frame, landed
 
 T = dt.datetime(2025, 1, 1)
@@ -75,6 +76,21 @@ def test_each_line_is_split_once(spark, data_dir):
     assert plan.count("regexp_extract_all(") == 3
 
 
+def test_records_are_made_without_a_map_of_all_fields(spark, data_dir):
+    lines = ["HCPCS,MOD,PRICE", "80053, 26 ,$14.24", " , ,", ",x,1", "80054,,free", "80055"]
+    rows = standard_rows(_parsed(spark, data_dir, {"lab": ("CLFS", lines)}).data.withColumn("year", F.lit(2025)))
+    got = [tuple(r) for r in rows.orderBy("row_ord").select("procedure_code", "pcd_modifier", F.col("fee_schd_price").cast("string"), "issue", "raw").collect()]
+    assert got == [
+        ("80053", "26", "14.2400", "none", None),
+        ("", "", None, "blank", " , ,"),
+        ("", "X", "1.0000", "empty_code", ",x,1"),
+        ("80054", "", None, "bad_price", "80054,,free"),
+        ("80055", "", None, "none", None),
+    ]
+    # For each line, building the map takes longer than all else.
+    assert "map_from_entries(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_repeated_lines_are_left_out_while_numbering(spark):
     rows = [("A", "CLFS", "a.csv", None, n, f"line {n}") for n in (70_000, 3, 3, 9, 70_000, 3)]
     numbered = number_lines(spark.createDataFrame(rows, "file_code string, source_file string, path string, landed_at timestamp, line_no long, line string"))
