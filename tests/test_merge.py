@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from feeledger.operators.merge import merge_counts, merge_each
+from feeledger.operators.merge import merge_counts, merge_each, summarize_chunks
 from feeledger.plans.backlog import apply_in_order, unit_counts
 from feeledger.schema import KEY, PAYLOAD, PRICING_SCHEMA
 
@@ -122,3 +122,14 @@ def test_rows_of_a_key_are_not_collected(spark):
     merged = merge_each(spark.createDataFrame(rows, RECORD_SCHEMA), spark.createDataFrame([_key("k") + A], PRICING_SCHEMA), chunk_rows=300)
     assert [(tuple(r["winner"]), r["unchanged"], r["n"]) for r in merged.collect()] == [(B, 700, 1000)]
     assert "collect_list" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_are_summarised_while_sorted(spark):
+    prices = [(A, 0), (A, 1), (B, 2), (A, 3), (A, 5)]
+    rows = spark.createDataFrame([("k", n, *p) for p, n in prices], "k string, row_ord long, fee_schd_price decimal(18,4), pos_fee_schd_price decimal(18,4), fee_schd_type_code string")
+    chunks = summarize_chunks(rows, ["k"], chunk_rows=4)
+    got = {r["chunk"]: r["s"] for r in chunks.collect()}
+    assert [tuple(got[0][c]) if c in ("f", "l", "l2") else got[0][c] for c in ("n", "f", "rf", "l", "l2", "has_l2")] == [4, A, 2, A, B, True]
+    assert (got[1]["n"], got[1]["rf"], got[1]["l2"], got[1]["has_l2"]) == (1, 1, None, False)
+    # Grouping the sorted rows once more takes longer than summing up along them.
+    assert "Aggregate" not in chunks._jdf.queryExecution().optimizedPlan().toString()
