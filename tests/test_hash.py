@@ -1,5 +1,6 @@
 from decimal import Decimal
 
+from feeledger.operators import hashing
 from feeledger.operators.hashing import content_hash
 
 SCHEMA = (
@@ -27,3 +28,14 @@ def test_fingerprint_law(spark):
     assert h["base"] != h["localities_swapped"]
     assert h["base"] != h["row_repeated"]
     assert h["null_vs_empty"] != h["empty_type"]
+
+
+def test_long_files_are_ranked_in_stretches(spark, monkeypatch):
+    rows = [("long", "F", i, f"9921{i % 2}", "1", str(i), "", Decimal(i), None, "A") for i in range(10)]
+    df = spark.createDataFrame([*rows, ("short", *rows[0][1:])], SCHEMA).repartition(3)
+    whole = sorted(content_hash(df).collect())
+    monkeypatch.setattr(hashing, "RANK_ROWS", 3)
+    assert sorted(content_hash(df).collect()) == whole
+    assert [r["n_records"] for r in whole] == [10, 1]
+    # Fingerprints are kept in ledgers, so they must stay as they are.
+    assert whole[1]["content_hash"] == "f7980db1664d706fab57256bdb0c87bb319939c7ec5a12101a6c434f762f8b4c"
