@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feeledger.operators.merge import merge_counts, merge_each, summarize_chunks
-from feeledger.plans.backlog import apply_in_order, unit_counts
+from feeledger.plans.backlog import apply_in_order, change_rows, unit_counts
 from feeledger.schema import KEY, PAYLOAD, PRICING_SCHEMA
+from feeledger.storage import materialize
 
 A = (Decimal("1.0000"), None, "A")
 B = (Decimal("2.0000"), None, "A")
@@ -133,3 +134,13 @@ def test_rows_are_summarised_while_sorted(spark):
     assert (got[1]["n"], got[1]["rf"], got[1]["l2"], got[1]["has_l2"]) == (1, 1, None, False)
     # Grouping the sorted rows once more takes longer than summing up along them.
     assert "Aggregate" not in chunks._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_change_log_does_not_move_results_to_join_units(spark, capsys):
+    price = "struct<fee_schd_price:decimal(18,4)>"
+    results = materialize(spark.createDataFrame([], f"seq long, procedure_code string, mdcr_carrier_id string, mdcr_fee_schd_id string, pcd_modifier string, procedure_fee_year int, change string, old_price decimal(18,4), winner {price}"))
+    units = materialize(spark.createDataFrame([(0, "A", "CLFS")], "seq long, file_code string, source_file string"))
+    change_rows(results, units, "2025-01-01 00:00:00").explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
